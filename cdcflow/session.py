@@ -30,8 +30,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All report times are UTC; hour and day boundaries are computed in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads the Parquet table `name` stored as `<folder>/<name>.parquet`."""
+    """Reads the Parquet table `name` stored as `<folder>/<name>.parquet`, in a UTC session."""
+    use_utc(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -82,12 +82,18 @@ class LakeTable:
         return sorted(out)
 
     def folders(self) -> list[tuple[int, str]]:
-        """(version, partition value) of every partition folder of complete versions."""
+        """(version, partition value) of every complete partition folder.
+
+        A folder is complete when its version carries the commit marker, or
+        when the folder itself does (a lake written one partition at a time).
+        """
         out = []
         prefix = f"{self.partition}="
-        for v in self.versions():
+        for v in self.versions(complete_only=False):
+            whole = self.is_complete(v)
             for name in self._list(self.version_path(v)):
-                if name.startswith(prefix):
+                if name.startswith(prefix) and (
+                        whole or self._exists(f"{self.version_path(v)}/{name}/_SUCCESS")):
                     out.append((v, name[len(prefix):]))
         return out
 
@@ -221,7 +227,7 @@ class LakeTable:
             best.unpersist()
         return True
 
-    def compact(self) -> int:
+    def compact(self, keep_version_as: str | None = None, drop_copies: bool = False) -> int:
         """Rewrites the current state as one new version of fewer, larger files.
 
         The rebalance in write_version sizes output files to the adaptive
@@ -230,5 +236,14 @@ class LakeTable:
         new one is complete. Returns the new version number.
         """
         version = self.next_version()
-        self.write_version(self.stored(), version)
+        cur = self.stored()
+        if drop_copies:
+            # Rows repeated whole within a folder are one row to every reader.
+            cur = cur.distinct()
+        if keep_version_as:
+            # Rows keep the version that last changed them, as a data column.
+            cur = cur.withColumn(keep_version_as, F.col("version"))
+        cols = [c for c in cur.columns if c != "version"]
+        (cur.select(*cols).hint("rebalance", self.partition)
+         .write.mode("overwrite").partitionBy(self.partition).parquet(self.version_path(version)))
         return version

@@ -23,8 +23,12 @@ LANDED_SCHEMA = T.StructType(list(schemas.MESSAGE_SCHEMA.fields) + [
 
 def land_recorded_batches(messages: DataFrame, offset_log: DataFrame, path: str,
                           mode: str = "errorifexists") -> None:
-    """Writes each recorded micro-batch's messages under `<path>/batch_id=<b>/`."""
-    tagged = assign_batches(messages, offset_log)
+    """Writes each recorded micro-batch's messages under `<path>/batch_id=<b>/`.
+
+    A topic holds each (partition, offset) once, so whole-row copies in the
+    dump are written once: the replay then behaves like the live source.
+    """
+    tagged = assign_batches(messages.dropDuplicates(["partition", "offset"]), offset_log)
     cols = [f.name for f in LANDED_SCHEMA.fields]
     (tagged.select(*cols).repartition("batch_id")
      .write.mode(mode).partitionBy("batch_id").parquet(path))
