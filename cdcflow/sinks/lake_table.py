@@ -137,7 +137,8 @@ class LakeTable:
         """Current state in the table schema's column order."""
         df = self.stored(partitions)
         if self.policy == "mirror":
-            order = F.struct(*[F.col(c) for c in POSITION_COLUMNS], F.col(DELETED),
+            # A move leaves a marker and a row at the same position; the row wins.
+            order = F.struct(*[F.col(c) for c in POSITION_COLUMNS], (~F.col(DELETED)).alias("_live"), F.col(DELETED),
                              *[F.col(c) for c in self.schema.fieldNames() if c not in self.key])
             df = (df.groupBy(*self.key).agg(F.max(order).alias("m"))
                   .where(~F.col(f"m.{DELETED}"))
@@ -209,7 +210,7 @@ class LakeTable:
         names = [c for c in self._stored_schema().fieldNames() if c != "version"]
         keys = [self.partition] + self.key
         rest = [c for c in names if c not in keys]
-        order = F.struct(*[F.col(c) for c in POSITION_COLUMNS], F.col(DELETED),
+        order = F.struct(*[F.col(c) for c in POSITION_COLUMNS], (~F.col(DELETED)).alias("_live"), F.col(DELETED),
                          *[F.col(c) for c in rest if c not in POSITION_COLUMNS and c != DELETED])
 
         def reduce(df: DataFrame) -> DataFrame:
