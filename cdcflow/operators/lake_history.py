@@ -77,7 +77,8 @@ def retention_candidates(files: DataFrame, keep: int = 2) -> DataFrame:
 
 def _folder_rows(files: DataFrame) -> DataFrame:
     """One row per (route, version, record) of complete folders; a record held twice
-    with different values is represented by its copy with the greatest event_time."""
+    with different values is represented by its copy with the greatest event_time,
+    remaining ties going to the greatest values in serving column order (nulls lowest)."""
     done = complete_rows(files).distinct()
     rest = [c for c in SERVING if c not in ("record_id", "routeid")]
     return (done.groupBy("routeid", "version", "record_id")

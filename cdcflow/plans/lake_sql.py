@@ -44,7 +44,11 @@ _CHANGED = " OR ".join(f"c.{c} IS DISTINCT FROM o.{c}" for c in (
 LAKE_VERSION_DIFF_SQL = f"""
 WITH d AS (SELECT DISTINCT version, {_SERVING} FROM lake_files WHERE complete),
 rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY routeid, version, record_id
-                                                   ORDER BY event_time DESC NULLS LAST) AS rn FROM d) t WHERE rn = 1),
+                                                   ORDER BY event_time DESC NULLS LAST, id DESC NULLS LAST,
+                                                   directionid DESC NULLS LAST, kph DESC NULLS LAST,
+                                                   predictable DESC NULLS LAST, secssincereport DESC NULLS LAST,
+                                                   heading DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST,
+                                                   leadingvehicleid DESC NULLS LAST) AS rn FROM d) t WHERE rn = 1),
 pairs AS (SELECT routeid, version, lag(version) OVER (PARTITION BY routeid ORDER BY version) AS prev
           FROM (SELECT DISTINCT routeid, version FROM rows) f),
 cur AS (SELECT * FROM rows),
