@@ -61,5 +61,5 @@ def feed_to_lake_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     name = os.path.basename(work).replace("-", "_")
     run_to_end(stream_upsert(stream, table, f"{work}/checkpoint", name, quarantine_path=f"{work}/quarantine"))
     view = catalog.setup_serving(spark, name, "vehicle_status", "vehicle_status_dedup", table.path,
-                                 table.folders())
+                                 table.partition_values())
     return spark.table(view)

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from cdcflow import schemas
 
 DELETED = "_deleted"
+RANGE_COLUMN = "key_range"
 POSITION_COLUMNS = ["_server_id", "_file", "_pos", "_row"]
 
 
@@ -39,7 +40,7 @@ class LakeTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = schemas.SERVING_SCHEMA,
                  key: list[str] | str = schemas.KEY, partition: str = schemas.PARTITION_COLUMN,
-                 policy: str = "precombine"):
+                 policy: str = "precombine", key_range: int | None = None):
         if policy not in ("precombine", "mirror"):
             raise ValueError("policy must be 'precombine' or 'mirror'")
         self.spark = spark
@@ -48,6 +49,11 @@ class LakeTable:
         self.key = [key] if isinstance(key, str) else list(key)
         self.partition = partition
         self.policy = policy
+        # Optional second folder level, key_range = floor(key / key_range): keys
+        # only grow, so inserts touch the newest ranges and a batch rewrites
+        # those ranges instead of whole routes.
+        self.key_range = key_range
+        self.partitions = [partition] + ([RANGE_COLUMN] if key_range else [])
 
     # ---- folder metadata (names only) ---------------------------------
     def _fs(self):
@@ -81,25 +87,46 @@ class LakeTable:
                     out.append(v)
         return sorted(out)
 
+    def _leaf_folders(self, base: str, level: int = 0) -> list[str]:
+        col = self.partitions[level]
+        out = []
+        for name in self._list(base):
+            if not name.startswith(f"{col}="):
+                continue
+            if level + 1 < len(self.partitions):
+                out.extend(f"{name}/{sub}" for sub in self._leaf_folders(f"{base}/{name}", level + 1))
+            else:
+                out.append(name)
+        return out
+
     def folders(self) -> list[tuple[int, str]]:
-        """(version, partition value) of every complete partition folder.
+        """(version, folder) of every complete partition folder; the folder is the
+        path below the version, e.g. 'routeid=192' or 'routeid=192/key_range=3'.
 
         A folder is complete when its version carries the commit marker, or
         when the folder itself does (a lake written one partition at a time).
         """
         out = []
-        prefix = f"{self.partition}="
         for v in self.versions(complete_only=False):
             whole = self.is_complete(v)
-            for name in self._list(self.version_path(v)):
-                if name.startswith(prefix) and (
-                        whole or self._exists(f"{self.version_path(v)}/{name}/_SUCCESS")):
-                    out.append((v, name[len(prefix):]))
+            for rel in self._leaf_folders(self.version_path(v)):
+                if whole or self._exists(f"{self.version_path(v)}/{rel}/_SUCCESS"):
+                    out.append((v, rel))
         return out
 
+    def partition_values(self) -> list[tuple[int, str]]:
+        """(version, partition value) of complete folders of a one-level table."""
+        return [(v, rel.split("=", 1)[1]) for v, rel in self.folders()]
+
+    def folder_of(self, values: tuple) -> str:
+        return "/".join(f"{c}={v}" for c, v in zip(self.partitions, values))
+
     def current_folders(self, partitions=None) -> dict[str, int]:
-        """Partition value -> newest complete version that wrote it."""
-        wanted = None if partitions is None else {str(p) for p in partitions}
+        """Folder -> newest complete version that wrote it; `partitions` limits
+        the folders to the given ones (folder paths or one-level values)."""
+        wanted = None
+        if partitions is not None:
+            wanted = {p if "=" in str(p) else self.folder_of((p,)) for p in partitions}
         cur: dict[str, int] = {}
         for v, p in self.folders():
             if wanted is not None and p not in wanted:
@@ -120,8 +147,9 @@ class LakeTable:
                                T.StructField("_server_id", T.LongType()), T.StructField("_file", T.StringType()),
                                T.StructField("_pos", T.LongType()), T.StructField("_row", T.IntegerType())]
         part_type = self.schema[self.partition].dataType
+        extra = [T.StructField(RANGE_COLUMN, T.LongType())] if self.key_range else []
         return T.StructType(fields + [T.StructField("version", T.LongType()),
-                                      T.StructField(self.partition, part_type)])
+                                      T.StructField(self.partition, part_type)] + extra)
 
     def stored(self, partitions=None) -> DataFrame:
         """Raw current rows (markers included) with `version`, pruned to folders."""
@@ -129,7 +157,7 @@ class LakeTable:
         schema = self._stored_schema()
         if not cur:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.version_path(v)}/{self.partition}={p}" for p, v in sorted(cur.items())]
+        paths = [f"{self.version_path(v)}/{rel}" for rel, v in sorted(cur.items())]
         df = (self.spark.read.option("basePath", self.path).schema(schema).parquet(*paths))
         return df
 
@@ -162,9 +190,20 @@ class LakeTable:
         A rebalance hint on the partition column lets adaptive execution split
         a hot partition across tasks instead of writing it from one.
         """
+        if self.key_range and RANGE_COLUMN not in df.columns:
+            df = df.withColumn(RANGE_COLUMN, self._range())
         cols = [c for c in self._stored_schema().fieldNames() if c != "version"]
-        (df.select(*cols).hint("rebalance", self.partition)
-         .write.mode("overwrite").partitionBy(self.partition).parquet(self.version_path(version)))
+        (df.select(*cols).hint("rebalance", *self.partitions)
+         .write.mode("overwrite").partitionBy(*self.partitions).parquet(self.version_path(version)))
+
+    def _range(self):
+        return F.floor(F.col(self.key[0]) / F.lit(self.key_range)).cast("bigint")
+
+    def _touched(self, best: DataFrame) -> list[str]:
+        """Folders a batch touches: partition values only reach the driver."""
+        if self.key_range:
+            best = best.withColumn(RANGE_COLUMN, self._range())
+        return [self.folder_of(tuple(r)) for r in best.select(*self.partitions).distinct().collect()]
 
     def upsert(self, batch: DataFrame, version: int, order: list[str]) -> bool:
         """Precombine upsert of one batch of rows; returns False when skipped.
@@ -186,7 +225,7 @@ class LakeTable:
                 .select(*keys, *[F.col(f"m.{c}").alias(c) for c in rest]))
         best = best.persist()
         try:
-            touched = [r[0] for r in best.select(self.partition).distinct().collect()]
+            touched = self._touched(best)
             if not touched:
                 return False
             current = self.stored(touched).select(*names)
@@ -217,9 +256,11 @@ class LakeTable:
             return (df.groupBy(*keys).agg(F.max(order).alias("m"))
                     .select(*keys, *[F.col(f"m.{c}").alias(c) for c in rest]))
 
+        if self.key_range and RANGE_COLUMN not in entries.columns:
+            entries = entries.withColumn(RANGE_COLUMN, self._range())
         best = reduce(entries.select(*names)).persist()
         try:
-            touched = [r[0] for r in best.select(self.partition).distinct().collect()]
+            touched = self._touched(best)
             if not touched:
                 return False
             current = self.stored(touched).select(*names)
@@ -245,6 +286,6 @@ class LakeTable:
             # Rows keep the version that last changed them, as a data column.
             cur = cur.withColumn(keep_version_as, F.col("version"))
         cols = [c for c in cur.columns if c != "version"]
-        (cur.select(*cols).hint("rebalance", self.partition)
-         .write.mode("overwrite").partitionBy(self.partition).parquet(self.version_path(version)))
+        (cur.select(*cols).hint("rebalance", *self.partitions)
+         .write.mode("overwrite").partitionBy(*self.partitions).parquet(self.version_path(version)))
         return version

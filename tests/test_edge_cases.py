@@ -229,3 +229,22 @@ def test_distinct_messages_drops_whole_copies(spark):
     m = messages(spark, [msg("c", row(1))])
     doubled = m.unionByName(m)
     assert distinct_messages(decode_changes(doubled)).count() == 1
+
+
+def test_key_ranges_rewrite_only_touched_ranges(spark, scratch):
+    vals0 = [msg("c", row(k, kph=k), pos=k) for k in range(1, 40)]
+    plain = LakeTable(spark, f"{scratch}/plain")
+    ranged = LakeTable(spark, f"{scratch}/ranged", key_range=10)
+    for t in (plain, ranged):
+        t.upsert(precombine_rows(decode_changes(messages(spark, vals0)), 0), 0, ORDER)
+    vals1 = [msg("u", row(35, kph=0), row(35), pos=100), msg("c", row(41, kph=41), pos=101)]
+    for t in (plain, ranged):
+        t.upsert(precombine_rows(decode_changes(messages(spark, vals1)), 1), 1, ORDER)
+    assert sorted(plain.snapshot().collect()) == sorted(ranged.snapshot().collect())
+    # Version 1 rewrote ranges 3 and 4 only.
+    assert sorted(rel for v, rel in ranged.folders() if v == 1) == [
+        "routeid=1/key_range=3", "routeid=1/key_range=4"]
+    mirror = LakeTable(spark, f"{scratch}/mirror", policy="mirror", key_range=10)
+    d = decode_changes(messages(spark, vals0 + vals1 + [msg("d", None, row(5), pos=102)])).where("reason = 'ok'")
+    mirror.apply_changes(mirror_entries(d), 0)
+    assert sorted(r["record_id"] for r in mirror.snapshot().collect()) == [k for k in range(1, 42) if k not in (5, 40)]
