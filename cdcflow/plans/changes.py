@@ -27,6 +27,12 @@ def decoded(spark: SparkSession, folder: str, with_value: bool = False) -> DataF
     return distinct_messages(decode_changes(messages(spark, folder), with_value=with_value))
 
 
+def decoded_rows(spark: SparkSession, folder: str, with_value: bool = False) -> DataFrame:
+    """Decoded rows, whole-row copies included: for jobs that keep one output row
+    per message, which drop copies after narrowing, so the shuffle moves less."""
+    return decode_changes(messages(spark, folder), with_value=with_value)
+
+
 def decoded_in_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages tagged with the recorded batch that read them."""
     return assign_batches(decoded(spark, folder), offset_log(spark, folder))
@@ -34,22 +40,22 @@ def decoded_in_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_change_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope fields, log position and both images' keys of every message with a payload."""
-    return cl.envelope_fields(decoded(spark, folder))
+    return distinct_messages(cl.envelope_fields(decoded_rows(spark, folder)))
 
 
 def classify_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Validation outcome of every non-tombstone message."""
-    return cl.classify(decoded(spark, folder))
+    return distinct_messages(cl.classify(decoded_rows(spark, folder)))
 
 
 def after_images(spark: SparkSession, folder: str) -> DataFrame:
     """Typed serving rows of valid insert, snapshot and update messages."""
-    return cl.after_images(decoded(spark, folder))
+    return distinct_messages(cl.after_images(decoded_rows(spark, folder)))
 
 
 def change_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages with their reason and unchanged text."""
-    return cl.quarantine(decoded(spark, folder, with_value=True))
+    return distinct_messages(cl.quarantine(decoded_rows(spark, folder, with_value=True)))
 
 
 def reject_counts_per_batch(spark: SparkSession, folder: str) -> DataFrame:
