@@ -19,11 +19,24 @@ def _timed(df: DataFrame, time: str = "event_time") -> DataFrame:
     return df.where(F.col(time).isNotNull())
 
 
+def dashboard_metrics(df: DataFrame, dims: list[str], grain: str | None, metrics: dict,
+                      time: str = "event_time") -> DataFrame:
+    """Aggregates by dimensions and a time bucket (`grain`: 'minute', 'hour',
+    'day', ... or None for no time bucket). `metrics` maps output names to
+    aggregate columns, e.g. {"reports": F.count(F.lit(1))}. Rows without a
+    time are left out when a grain is given."""
+    keys = [F.col(d) for d in dims]
+    if grain:
+        df = df.where(F.col(time).isNotNull())
+        keys.append(F.date_trunc(grain, F.col(time)).alias(grain))
+    return df.groupBy(*keys).agg(*[c.alias(n) for n, c in metrics.items()])
+
+
 def route_hour_metrics(df: DataFrame) -> DataFrame:
     """Reports, distinct vehicles, mean and max speed per route and hour."""
-    return (_timed(df).groupBy("routeId", F.date_trunc("hour", "event_time").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("reports"), F.count_distinct("id").alias("vehicles"),
-                 F.avg("kph").alias("avg_kph"), F.max("kph").alias("max_kph")))
+    return dashboard_metrics(df, ["routeId"], "hour", {
+        "reports": F.count(F.lit(1)), "vehicles": F.count_distinct("id"),
+        "avg_kph": F.avg("kph"), "max_kph": F.max("kph")})
 
 
 def map_grid(df: DataFrame, cell: float = 0.01) -> DataFrame:

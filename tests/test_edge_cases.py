@@ -248,3 +248,34 @@ def test_key_ranges_rewrite_only_touched_ranges(spark, scratch):
     d = decode_changes(messages(spark, vals0 + vals1 + [msg("d", None, row(5), pos=102)])).where("reason = 'ok'")
     mirror.apply_changes(mirror_entries(d), 0)
     assert sorted(r["record_id"] for r in mirror.snapshot().collect()) == [k for k in range(1, 42) if k not in (5, 40)]
+
+
+def test_snapshot_events_and_positions(spark):
+    from cdcflow.operators.ingest import snapshot_events
+    old = spark.createDataFrame([(1, 5), (2, 6)], "record_id long, kph int")
+    new = spark.createDataFrame([(2, 7), (3, 8)], "record_id long, kph int")
+    ev = {r["record_id"]: (r["op"], r["source_pos"]) for r in capture_changes(old, new, pos=9).collect()}
+    assert ev == {1: ("d", 9), 2: ("u", 9), 3: ("c", 9)}
+    snap = snapshot_events(old, pos=1).collect()
+    assert {(r["op"], r["after"]["kph"]) for r in snap} == {("r", 5), ("r", 6)}
+
+
+def test_debug_sink_shows_decoded_rows(spark, scratch):
+    from cdcflow.streaming.debug import debug_sink
+    from cdcflow.operators.decode import after_image
+    spark.createDataFrame([(0, 0, msg("c", row(1)).encode())], "partition int, offset long, value binary") \
+        .write.parquet(f"{scratch}/topic")
+    stream = spark.readStream.schema("partition int, offset long, value binary").parquet(f"{scratch}/topic")
+    q = debug_sink(after_image(decode_changes(stream)), format="memory", name="debug_rows")
+    q.processAllAvailable()
+    q.stop()
+    assert [r["record_id"] for r in spark.table("debug_rows").collect()] == [1]
+
+
+def test_dashboard_metrics_generic(spark):
+    from cdcflow.operators.dashboard import dashboard_metrics
+    df = spark.createDataFrame([(1, "2024-03-01 10:05:00", 10), (1, "2024-03-01 10:50:00", 20),
+                                (2, None, 5)], "routeId int, t string, kph int").withColumn(
+        "event_time", F.to_timestamp("t"))
+    out = dashboard_metrics(df, ["routeId"], "hour", {"n": F.count(F.lit(1)), "avg": F.avg("kph")}).collect()
+    assert [(r["routeId"], r["n"], r["avg"]) for r in out] == [(1, 2, 15.0)]
