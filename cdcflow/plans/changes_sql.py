@@ -123,3 +123,156 @@ CDC_STREAM_MIRROR_SQL = f"WITH {MESSAGES} " + _MIRROR.format(serving=_SERVING, p
 POINT_IN_TIME_STATE_SQL = f"WITH {MESSAGES} " + _MIRROR.format(
     serving=_SERVING, pos=_POS, after=_AFTER_COLS,
     extra="AND CAST(js->>'$.payload.source.ts_ms' AS BIGINT) < epoch_ms(TIMESTAMP '2024-03-15 00:00:00')")
+
+_IDS = """js->>'$.payload.source.file' AS source_file, TRY_CAST(js->>'$.payload.source.pos' AS BIGINT) AS source_pos,
+  TRY_CAST(js->>'$.payload.source.row' AS INT) AS source_row,
+  TRY_CAST(js->>'$.payload.source.server_id' AS BIGINT) AS server_id"""
+
+DECODE_CHANGE_ENVELOPE_SQL = f"""WITH {MESSAGES}
+SELECT partition, "offset", op, TRY_CAST(js->>'$.payload.ts_ms' AS BIGINT) AS ts_ms,
+       TRY_CAST(js->>'$.payload.source.ts_ms' AS BIGINT) AS source_ts_ms, js->>'$.payload.source.snapshot' AS snapshot,
+       js->>'$.payload.source.file' AS source_file, TRY_CAST(js->>'$.payload.source.pos' AS BIGINT) AS source_pos,
+       TRY_CAST(js->>'$.payload.source.row' AS INT) AS source_row,
+       TRY_CAST(js->>'$.payload.source.server_id' AS BIGINT) AS server_id,
+       TRY_CAST(js->>'$.payload.before.record_id' AS BIGINT) AS before_record_id,
+       TRY_CAST(js->>'$.payload.after.record_id' AS BIGINT) AS after_record_id
+FROM cls WHERE has_payload
+"""
+
+CHANGE_COUNTS_PER_BATCH_SQL = f"""WITH {MESSAGES}, {_BATCHED},
+c AS (SELECT batch_id,
+        count(*) FILTER (WHERE reason = 'ok' AND op = 'c') AS inserts,
+        count(*) FILTER (WHERE reason = 'ok' AND op = 'r') AS snapshots,
+        count(*) FILTER (WHERE reason = 'ok' AND op = 'u') AS updates,
+        count(*) FILTER (WHERE reason = 'ok' AND op = 'd') AS deletes,
+        count(*) FILTER (WHERE tomb) AS tombstones,
+        count(*) FILTER (WHERE NOT tomb AND reason <> 'ok') AS rejected,
+        count(DISTINCT img_key) FILTER (WHERE reason = 'ok') AS keys
+      FROM batched GROUP BY 1),
+b AS (SELECT batch_id, bool_and(committed) AS committed FROM offset_log GROUP BY 1)
+SELECT b.batch_id, coalesce(inserts, 0), coalesce(snapshots, 0), coalesce(updates, 0), coalesce(deletes, 0),
+       coalesce(tombstones, 0), coalesce(rejected, 0), coalesce(keys, 0), committed
+FROM b LEFT JOIN c USING (batch_id)
+"""
+
+ROUTE_CHANGE_VOLUME_PER_BATCH_SQL = f"""WITH {MESSAGES}, {_BATCHED},
+ok AS (SELECT batch_id, img_key, TRY_CAST(CASE WHEN op = 'd' THEN js->>'$.payload.before.routeId'
+                                          ELSE js->>'$.payload.after.routeId' END AS INT) AS routeid
+       FROM batched WHERE reason = 'ok')
+SELECT batch_id, routeid, count(*) AS changes, count(DISTINCT img_key) AS keys,
+       count(*) / sum(count(*)) OVER (PARTITION BY batch_id) AS share
+FROM ok GROUP BY 1, 2
+"""
+
+PRECOMBINE_BATCHES_SQL = f"""WITH {MESSAGES}, {_OK_UPSERTS},
+b AS (SELECT u.*, l.batch_id FROM ups u JOIN offset_log l
+        ON u.partition = l.partition AND u."offset" >= l.start_offset AND u."offset" < l.end_offset)
+SELECT batch_id, partition, "offset", {_SERVING} FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, routeid, record_id
+            ORDER BY et DESC NULLS LAST, source_file DESC, source_pos DESC, source_row DESC, "offset" DESC) AS rn
+  FROM b) t WHERE rn = 1
+"""
+
+REDELIVERED_CHANGES_SQL = f"""WITH {MESSAGES},
+c AS (SELECT partition, "offset", {_IDS}, op, img_key FROM cls WHERE has_payload),
+w AS (SELECT *, min("offset") OVER g AS first_offset, count(*) OVER g AS copies FROM c
+      WINDOW g AS (PARTITION BY partition, server_id, source_file, source_pos, source_row, op, img_key))
+SELECT partition, "offset", first_offset, copies FROM w WHERE "offset" > first_offset
+"""
+
+_CHANGES = f"""ch AS (
+  SELECT server_id, source_file, source_pos, source_row, op, img_key AS record_id,
+         arg_min(js, ("partition", "offset")) AS js
+  FROM (SELECT *, {_IDS} FROM cls WHERE reason = 'ok') o
+  GROUP BY ALL)"""
+
+ROUTE_MOVES_SQL = f"""WITH {MESSAGES}, {_CHANGES}
+SELECT record_id, source_file, source_pos, TRY_CAST(js->>'$.payload.before.routeId' AS INT) AS old_route,
+       TRY_CAST(js->>'$.payload.after.routeId' AS INT) AS new_route,
+       make_timestamp(TRY_CAST(js->>'$.payload.after.event_time' AS BIGINT) * 1000) AS event_time
+FROM ch WHERE op = 'u' AND old_route IS NOT NULL AND new_route IS NOT NULL AND old_route <> new_route
+"""
+
+KEY_CHANGE_HISTORY_SQL = f"""WITH {MESSAGES}, {_CHANGES},
+r AS (SELECT record_id, TRY_CAST(js->>'$.payload.before.routeId' AS INT) AS route FROM ch
+      UNION ALL SELECT record_id, TRY_CAST(js->>'$.payload.after.routeId' AS INT) FROM ch)
+SELECT record_id,
+       arg_min(op, (source_file, source_pos, source_row, op)) AS first_op,
+       count(*) FILTER (WHERE op = 'u') AS updates,
+       arg_max(op, (source_file, source_pos, source_row, op)) = 'd' AS deleted,
+       (SELECT count(DISTINCT route) FROM r WHERE r.record_id = ch.record_id) AS routes,
+       arg_min(source_file, (source_file, source_pos, source_row, op)) AS first_pos_file,
+       arg_min(source_pos, (source_file, source_pos, source_row, op)) AS first_pos,
+       arg_max(source_file, (source_file, source_pos, source_row, op)) AS last_pos_file,
+       arg_max(source_pos, (source_file, source_pos, source_row, op)) AS last_pos
+FROM ch GROUP BY record_id
+"""
+
+_IMG_EQ = " AND ".join(
+    f"(js->'$.payload.before.{f}') IS NOT DISTINCT FROM (prev->'$.payload.after.{f}')"
+    for f in ["record_id", "id", "routeId", "directionId", "predictable", "secsSinceReport", "kph", "heading",
+              "lat", "lon", "leadingVehicleId", "event_time"])
+
+BEFORE_IMAGE_MISMATCHES_SQL = f"""WITH {MESSAGES},
+ch AS (SELECT server_id, source_file, source_pos, source_row, op, img_key AS record_id, any_value(js) AS js
+       FROM (SELECT *, {_IDS} FROM cls WHERE has_payload AND op IN ('c', 'r', 'u', 'd')) o GROUP BY ALL),
+s AS (SELECT *, lag(js) OVER (PARTITION BY record_id ORDER BY source_file, source_pos, source_row) AS prev,
+             row_number() OVER (PARTITION BY record_id ORDER BY source_file, source_pos, source_row) AS rn FROM ch)
+SELECT record_id, op, source_file, source_pos, rn > 1 AS has_previous
+FROM s WHERE op IN ('u', 'd') AND (rn = 1 OR NOT ({_IMG_EQ}))
+"""
+
+OUT_OF_ORDER_UPDATES_SQL = f"""WITH {MESSAGES}, {_CHANGES},
+s AS (SELECT record_id, op, source_file, source_pos,
+             make_timestamp(TRY_CAST(js->>'$.payload.after.event_time' AS BIGINT) * 1000) AS event_time,
+             lag(make_timestamp(TRY_CAST(js->>'$.payload.after.event_time' AS BIGINT) * 1000))
+               OVER (PARTITION BY record_id ORDER BY source_file, source_pos, source_row) AS previous_event_time
+      FROM ch WHERE op IN ('c', 'r', 'u'))
+SELECT record_id, source_file, source_pos, event_time, previous_event_time,
+       CAST(floor((epoch_us(previous_event_time) - epoch_us(event_time)) / 1e6) AS BIGINT) AS back_seconds
+FROM s WHERE op = 'u' AND event_time < previous_event_time
+"""
+
+STREAM_START_LATEST_SQL = f"""WITH {MESSAGES}, {_OK_UPSERTS},
+starts AS (SELECT partition, min("offset") AS s FROM raw WHERE ts >= TIMESTAMPTZ '2024-03-10 00:00:00+00' GROUP BY 1),
+b AS (SELECT u.*, l.batch_id FROM ups u JOIN starts st ON u.partition = st.partition AND u."offset" >= st.s
+      JOIN offset_log l ON u.partition = l.partition AND u."offset" >= l.start_offset AND u."offset" < l.end_offset)
+SELECT {_SERVING} FROM (
+  SELECT *, row_number() OVER (PARTITION BY routeid, record_id
+            ORDER BY batch_id DESC, et DESC NULLS LAST, source_file DESC, source_pos DESC, source_row DESC) AS rn
+  FROM b) t WHERE rn = 1
+"""
+
+STREAM_ROUTE_MINUTE_COUNTS_SQL = f"""WITH {MESSAGES},
+c AS (SELECT DISTINCT {_IDS}, img_key,
+             TRY_CAST(js->>'$.payload.after.routeId' AS INT) AS routeid, TRY_CAST(js->>'$.payload.after.id' AS INT) AS id,
+             TRY_CAST(js->>'$.payload.after.kph' AS INT) AS kph,
+             make_timestamp(TRY_CAST(js->>'$.payload.after.event_time' AS BIGINT) * 1000) AS t
+      FROM cls WHERE reason = 'ok' AND op IN ('c', 'r') AND js->>'$.payload.after.event_time' IS NOT NULL)
+SELECT routeid, date_trunc('minute', t) AS minute, count(*) AS reports, count(DISTINCT id) AS vehicles,
+       avg(kph) AS avg_kph
+FROM c GROUP BY 1, 2
+"""
+
+STREAM_LATEST_POSITIONS_SQL = f"""WITH {MESSAGES}
+SELECT id, record_id, routeid, kph, lat, lon, event_time FROM (
+  SELECT {_AFTER_COLS}, row_number() OVER (PARTITION BY TRY_CAST(js->>'$.payload.after.id' AS INT)
+      ORDER BY TRY_CAST(js->>'$.payload.after.event_time' AS BIGINT) DESC NULLS LAST,
+               js->>'$.payload.source.file' DESC, TRY_CAST(js->>'$.payload.source.pos' AS BIGINT) DESC,
+               TRY_CAST(js->>'$.payload.source.row' AS INT) DESC) AS rn
+  FROM cls WHERE reason = 'ok' AND op IN ('c', 'r', 'u')) t WHERE rn = 1
+"""
+
+STREAM_CHANGE_RATE_HOURLY_SQL = f"""WITH {MESSAGES}
+SELECT date_trunc('hour', c.ts) AS hour,
+       CASE WHEN tomb THEN 'tombstone' WHEN reason = 'ok' THEN op ELSE 'rejected' END AS kind,
+       count(*) AS messages, CAST(coalesce(sum(octet_length(r.value)), 0) AS BIGINT) AS bytes
+FROM cls c JOIN raw r USING (partition, "offset") GROUP BY 1, 2
+"""
+
+STREAM_LATE_CHANGES_SQL = f"""WITH {MESSAGES}
+SELECT partition, "offset", op, img_key AS record_id,
+       epoch_ms(ts) - TRY_CAST(js->>'$.payload.source.ts_ms' AS BIGINT) AS delay_ms
+FROM cls WHERE has_payload AND js->>'$.payload.source.ts_ms' IS NOT NULL
+  AND epoch_ms(ts) - TRY_CAST(js->>'$.payload.source.ts_ms' AS BIGINT) > 300000
+"""
