@@ -276,3 +276,21 @@ SELECT partition, "offset", op, img_key AS record_id,
 FROM cls WHERE has_payload AND js->>'$.payload.source.ts_ms' IS NOT NULL
   AND epoch_ms(ts) - TRY_CAST(js->>'$.payload.source.ts_ms' AS BIGINT) > 300000
 """
+
+POLICY_DIVERGENCE_SQL = f"""WITH {MESSAGES}, {_OK_UPSERTS},
+b AS (SELECT u.*, l.batch_id FROM ups u JOIN offset_log l
+        ON u.partition = l.partition AND u."offset" >= l.start_offset AND u."offset" < l.end_offset),
+p AS (SELECT {_SERVING} FROM (
+  SELECT *, row_number() OVER (PARTITION BY routeid, record_id
+            ORDER BY batch_id DESC, et DESC NULLS LAST, source_file DESC, source_pos DESC, source_row DESC) AS rn
+  FROM b) t WHERE rn = 1),
+m AS ({_MIRROR.format(serving=_SERVING, pos=_POS, after=_AFTER_COLS, extra="")}),
+pa AS (SELECT record_id, count(*) AS routes, any_value(p) AS row FROM p GROUP BY 1),
+pm AS (SELECT coalesce(pa.record_id, m.record_id) AS record_id, pa.routes, pa.row AS prow, m AS mrow,
+             m.record_id IS NULL AS no_m
+      FROM pa FULL OUTER JOIN m ON pa.record_id = m.record_id)
+SELECT record_id,
+       CASE WHEN no_m THEN 'missing_in_mirror' WHEN prow IS NULL THEN 'missing_in_precombine'
+            WHEN routes > 1 THEN 'extra_route' WHEN prow IS DISTINCT FROM mrow THEN 'values_differ' END AS kind
+FROM pm WHERE kind IS NOT NULL
+"""

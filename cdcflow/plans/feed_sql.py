@@ -65,3 +65,12 @@ SELECT row_number() OVER (ORDER BY fetched_at, path, position) AS record_id, id,
 FROM feed WHERE id IS NOT NULL AND routeId IS NOT NULL AND secsSinceReport IS NOT NULL AND kph IS NOT NULL
   AND lat IS NOT NULL AND lon IS NOT NULL
 """
+
+FEED_TO_LAKE_END_TO_END_SQL = f"""WITH {_TYPED}
+SELECT row_number() OVER (ORDER BY fetched_at, path, position) AS record_id, id, routeId AS routeid,
+       directionId AS directionid, kph, CAST(predictable AS INT) AS predictable, secsSinceReport AS secssincereport,
+       heading, lat, lon, leadingVehicleId AS leadingvehicleid, date_trunc('second', fetched_at) AS event_time,
+       CAST(1 AS BIGINT) AS dedup
+FROM feed WHERE id IS NOT NULL AND routeId IS NOT NULL AND secsSinceReport IS NOT NULL AND kph IS NOT NULL
+  AND lat IS NOT NULL AND lon IS NOT NULL
+"""

@@ -41,8 +41,8 @@ _CHANGED = " OR ".join(f"c.{c} IS DISTINCT FROM o.{c}" for c in (
     "id", "directionid", "kph", "predictable", "secssincereport", "heading", "lat", "lon", "leadingvehicleid",
     "event_time"))
 
-LAKE_VERSION_DIFF_SQL = f"""
-WITH d AS (SELECT DISTINCT version, {_SERVING} FROM lake_files WHERE complete),
+_DIFF_CTES = f"""
+d AS (SELECT DISTINCT version, {_SERVING} FROM lake_files WHERE complete),
 rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY routeid, version, record_id
                                                    ORDER BY event_time DESC NULLS LAST, id DESC NULLS LAST,
                                                    directionid DESC NULLS LAST, kph DESC NULLS LAST,
@@ -51,12 +51,22 @@ rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY routeid, versi
                                                    leadingvehicleid DESC NULLS LAST) AS rn FROM d) t WHERE rn = 1),
 pairs AS (SELECT routeid, version, lag(version) OVER (PARTITION BY routeid ORDER BY version) AS prev
           FROM (SELECT DISTINCT routeid, version FROM rows) f),
-cur AS (SELECT * FROM rows),
-old AS (SELECT r.*, p.version AS next_version FROM pairs p JOIN rows r ON r.routeid = p.routeid AND r.version = p.prev)
-SELECT coalesce(c.routeid, o.routeid) AS routeid, coalesce(c.version, o.next_version) AS version,
-       coalesce(c.record_id, o.record_id) AS record_id,
-       CASE WHEN o.record_id IS NULL THEN 'c' WHEN c.record_id IS NULL THEN 'd' ELSE 'u' END AS op
-FROM cur c FULL OUTER JOIN old o
-  ON c.routeid = o.routeid AND c.version = o.next_version AND c.record_id = o.record_id
-WHERE o.record_id IS NULL OR c.record_id IS NULL OR {_CHANGED}
+old AS (SELECT r.*, p.version AS next_version FROM pairs p JOIN rows r ON r.routeid = p.routeid AND r.version = p.prev),
+diff AS (
+  SELECT coalesce(c.routeid, o.routeid) AS routeid, coalesce(c.version, o.next_version) AS version,
+         coalesce(c.record_id, o.record_id) AS record_id,
+         CASE WHEN o.record_id IS NULL THEN 'c' WHEN c.record_id IS NULL THEN 'd' ELSE 'u' END AS op
+  FROM rows c FULL OUTER JOIN old o
+    ON c.routeid = o.routeid AND c.version = o.next_version AND c.record_id = o.record_id
+  WHERE o.record_id IS NULL OR c.record_id IS NULL OR {_CHANGED})
+"""
+
+LAKE_VERSION_DIFF_SQL = f"WITH {_DIFF_CTES} SELECT routeid, version, record_id, op FROM diff"
+
+WRITE_AMPLIFICATION_SQL = f"""WITH {_DIFF_CTES},
+w AS (SELECT version, count(DISTINCT routeid) AS routes, count(*) AS rows_written FROM d GROUP BY 1),
+c AS (SELECT version, count(*) AS rows_changed FROM diff WHERE op IN ('c', 'u') GROUP BY 1)
+SELECT version, routes, rows_written, coalesce(rows_changed, 0) AS rows_changed,
+       CASE WHEN coalesce(rows_changed, 0) > 0 THEN rows_written / rows_changed END AS amplification
+FROM w LEFT JOIN c USING (version)
 """

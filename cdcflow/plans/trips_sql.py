@@ -93,3 +93,14 @@ WITH g AS (
   FROM vehicle_reports)
 SELECT * FROM g WHERE record_id <> kept_record_id
 """
+
+PLATOON_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT id AS a, leadingVehicleId AS b FROM vehicle_reports
+  WHERE leadingVehicleId IS NOT NULL AND leadingVehicleId <> id
+  UNION SELECT leadingVehicleId, id FROM vehicle_reports
+  WHERE leadingVehicleId IS NOT NULL AND leadingVehicleId <> id),
+reach(v, w) AS (SELECT a, a FROM e UNION SELECT reach.v, e.b FROM reach JOIN e ON reach.w = e.a),
+comp AS (SELECT v AS id, min(w) AS component FROM reach GROUP BY v)
+SELECT id, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
