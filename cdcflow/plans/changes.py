@@ -3,7 +3,7 @@ its record of micro-batches (`offset_log`)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcflow import schemas
@@ -88,9 +88,10 @@ def route_change_volume_per_batch(spark: SparkSession, folder: str) -> DataFrame
     d = decoded_in_batches(spark, folder).where(F.col("reason") == "ok")
     per = d.groupBy("batch_id", F.col("image.routeId").alias("routeid")).agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("record_id").alias("keys"))
-    tot = d.groupBy("batch_id").agg(F.count(F.lit(1)).alias("total"))
-    return per.join(tot, "batch_id").select(
-        "batch_id", "routeid", "changes", "keys", (F.col("changes") / F.col("total")).alias("share"))
+    # The batch total is the sum over its routes: a window over the small
+    # per-route table, not a second pass over the messages.
+    total = F.sum("changes").over(Window.partitionBy("batch_id"))
+    return per.select("batch_id", "routeid", "changes", "keys", (F.col("changes") / total).alias("share"))
 
 
 def precombine_batches(spark: SparkSession, folder: str) -> DataFrame:

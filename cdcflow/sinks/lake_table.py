@@ -54,6 +54,14 @@ class LakeTable:
         # those ranges instead of whole routes.
         self.key_range = key_range
         self.partitions = [partition] + ([RANGE_COLUMN] if key_range else [])
+        # Folder -> newest complete version, listed once and then kept current
+        # by this writer, so a long-running stream does not list every version
+        # folder on every batch. Assumes one writer; refresh() re-lists.
+        self._index: dict[str, int] | None = None
+
+    def refresh(self) -> None:
+        """Forgets the folder index; the next read lists the table again."""
+        self._index = None
 
     # ---- folder metadata (names only) ---------------------------------
     def _fs(self):
@@ -124,16 +132,16 @@ class LakeTable:
     def current_folders(self, partitions=None) -> dict[str, int]:
         """Folder -> newest complete version that wrote it; `partitions` limits
         the folders to the given ones (folder paths or one-level values)."""
-        wanted = None
-        if partitions is not None:
-            wanted = {p if "=" in str(p) else self.folder_of((p,)) for p in partitions}
-        cur: dict[str, int] = {}
-        for v, p in self.folders():
-            if wanted is not None and p not in wanted:
-                continue
-            if v > cur.get(p, -1):
-                cur[p] = v
-        return cur
+        if self._index is None:
+            index: dict[str, int] = {}
+            for v, p in self.folders():
+                if v > index.get(p, -1):
+                    index[p] = v
+            self._index = index
+        if partitions is None:
+            return dict(self._index)
+        wanted = {p if "=" in str(p) else self.folder_of((p,)) for p in partitions}
+        return {p: v for p, v in self._index.items() if p in wanted}
 
     def next_version(self) -> int:
         vs = self.versions(complete_only=False)
@@ -184,7 +192,7 @@ class LakeTable:
         return self.spark.read.option("basePath", self.path).schema(self._stored_schema()).parquet(*paths)
 
     # ---- writes --------------------------------------------------------
-    def write_version(self, df: DataFrame, version: int) -> None:
+    def write_version(self, df: DataFrame, version: int, folders: list[str] | None = None) -> None:
         """Writes rows as one version; it becomes visible when the commit marker lands.
 
         A rebalance hint on the partition column lets adaptive execution split
@@ -195,6 +203,15 @@ class LakeTable:
         cols = [c for c in self._stored_schema().fieldNames() if c != "version"]
         (df.select(*cols).hint("rebalance", *self.partitions)
          .write.mode("overwrite").partitionBy(*self.partitions).parquet(self.version_path(version)))
+        self._record(version, folders)
+
+    def _record(self, version: int, folders: list[str] | None) -> None:
+        """Notes the folders a committed version wrote (or forgets the index)."""
+        if folders is None or self._index is None:
+            self._index = None
+            return
+        for f in folders:
+            self._index[f] = int(version)
 
     def _range(self):
         return F.floor(F.col(self.key[0]) / F.lit(self.key_range)).cast("bigint")
@@ -230,7 +247,7 @@ class LakeTable:
                 return False
             current = self.stored(touched).select(*names)
             merged = current.join(best.select(*keys), keys, "left_anti").unionByName(best.select(*names))
-            self.write_version(merged, version)
+            self.write_version(merged, version, touched)
         finally:
             best.unpersist()
         return True
@@ -264,7 +281,7 @@ class LakeTable:
             if not touched:
                 return False
             current = self.stored(touched).select(*names)
-            self.write_version(reduce(current.unionByName(best)), version)
+            self.write_version(reduce(current.unionByName(best)), version, touched)
         finally:
             best.unpersist()
         return True
@@ -288,4 +305,5 @@ class LakeTable:
         cols = [c for c in cur.columns if c != "version"]
         (cur.select(*cols).hint("rebalance", *self.partitions)
          .write.mode("overwrite").partitionBy(*self.partitions).parquet(self.version_path(version)))
+        self._record(version, list(self.current_folders()))
         return version
