@@ -30,5 +30,7 @@ def land_recorded_batches(messages: DataFrame, offset_log: DataFrame, path: str,
     """
     tagged = assign_batches(messages.dropDuplicates(["partition", "offset"]), offset_log)
     cols = [f.name for f in LANDED_SCHEMA.fields]
-    (tagged.select(*cols).repartition("batch_id")
+    # Rebalance rather than hash-partition by batch: adaptive execution splits
+    # a large batch over several writers instead of one.
+    (tagged.select(*cols).hint("rebalance", "batch_id")
      .write.mode(mode).partitionBy("batch_id").parquet(path))
