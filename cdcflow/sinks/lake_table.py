@@ -245,8 +245,11 @@ class LakeTable:
             touched = self._touched(best)
             if not touched:
                 return False
-            current = self.stored(touched).select(*names)
-            merged = current.join(best.select(*keys), keys, "left_anti").unionByName(best.select(*names))
+            if self.current_folders(touched):
+                current = self.stored(touched).select(*names)
+                merged = current.join(best.select(*keys), keys, "left_anti").unionByName(best.select(*names))
+            else:
+                merged = best.select(*names)  # only new folders: nothing to merge with
             self.write_version(merged, version, touched)
         finally:
             best.unpersist()
@@ -280,8 +283,11 @@ class LakeTable:
             touched = self._touched(best)
             if not touched:
                 return False
-            current = self.stored(touched).select(*names)
-            self.write_version(reduce(current.unionByName(best)), version, touched)
+            if self.current_folders(touched):
+                merged = reduce(self.stored(touched).select(*names).unionByName(best))
+            else:
+                merged = best
+            self.write_version(merged, version, touched)
         finally:
             best.unpersist()
         return True
