@@ -147,6 +147,60 @@ class LakeTable:
         vs = self.versions(complete_only=False)
         return (max(vs) + 1) if vs else 0
 
+    # ---- stream binding ------------------------------------------------
+    def _read_text(self, path: str) -> str | None:
+        fs, jvm = self._fs()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, jvm = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def bind_stream(self, checkpoint: str, fresh: bool) -> int:
+        """Version number of a stream's batch 0 for this table.
+
+        Batch ids restart at 0 with a new checkpoint; were they used as
+        versions unchanged, the new stream's batches would look finished and be
+        skipped. The table records the checkpoint it is bound to and the
+        version its batch 0 maps to: a fresh checkpoint starts after every
+        existing version; a resumed one keeps its offset; a resumed checkpoint
+        the table does not know is refused.
+        """
+        import json
+        path = f"{self.path}/_stream.json"
+        text = self._read_text(path)
+        bound = json.loads(text) if text else None
+        checkpoint = checkpoint.rstrip("/")
+        if fresh:
+            base = self.next_version()
+            self._write_text(path, json.dumps({"checkpoint": checkpoint, "base_version": base}))
+            return base
+        if bound is None:
+            if self.versions(complete_only=False):
+                raise RuntimeError(f"{self.path} was not written by the stream checkpointed at {checkpoint}")
+            self._write_text(path, json.dumps({"checkpoint": checkpoint, "base_version": 0}))
+            return 0
+        if bound["checkpoint"] != checkpoint:
+            raise RuntimeError(f"{self.path} is bound to the stream checkpointed at {bound['checkpoint']}")
+        return int(bound["base_version"])
+
     # ---- reads ---------------------------------------------------------
     def _stored_schema(self) -> T.StructType:
         fields = [f for f in self.schema.fields if f.name != self.partition]
