@@ -124,3 +124,20 @@ def write_amplification(files: DataFrame) -> DataFrame:
     return out.select("version", "routes", "rows_written", "rows_changed",
                       F.when(F.col("rows_changed") > 0, F.col("rows_written") / F.col("rows_changed"))
                       .alias("amplification"))
+
+
+def copy_conflicts(files: DataFrame) -> DataFrame:
+    """Records whose complete stored copies disagree in some serving column.
+
+    These are the records for which a dedup that keeps an arbitrary copy can
+    serve a stale row. Per record: copies stored, distinct_rows (different
+    value sets among them), and the oldest and newest version holding it.
+    """
+    done = complete_rows(files)
+    rest = [c for c in SERVING if c != "record_id"]
+    per_value = done.groupBy("record_id", *rest).agg(
+        F.count(F.lit(1)).alias("n"), F.min("version").alias("lo"), F.max("version").alias("hi"))
+    return (per_value.groupBy("record_id")
+            .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
+                 F.min("lo").alias("first_version"), F.max("hi").alias("last_version"))
+            .where(F.col("distinct_rows") > 1))

@@ -62,3 +62,8 @@ def lake_version_diff(spark: SparkSession, folder: str) -> DataFrame:
 def write_amplification(spark: SparkSession, folder: str) -> DataFrame:
     """Rows rewritten against rows changed, per version."""
     return lake_history.write_amplification(files(spark, folder))
+
+
+def serving_copy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose stored copies disagree, so an unordered dedup may serve a stale one."""
+    return lake_history.copy_conflicts(files(spark, folder))

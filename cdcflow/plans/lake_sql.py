@@ -70,3 +70,12 @@ SELECT version, routes, rows_written, coalesce(rows_changed, 0) AS rows_changed,
        CASE WHEN coalesce(rows_changed, 0) > 0 THEN rows_written / rows_changed END AS amplification
 FROM w LEFT JOIN c USING (version)
 """
+
+SERVING_COPY_CONFLICTS_SQL = f"""
+WITH v AS (SELECT record_id, count(*) AS n, min(version) AS lo, max(version) AS hi
+           FROM lake_files WHERE complete
+           GROUP BY record_id, id, routeid, directionid, kph, predictable, secssincereport, heading, lat, lon,
+                    leadingvehicleid, event_time)
+SELECT record_id, sum(n) AS copies, count(*) AS distinct_rows, min(lo) AS first_version, max(hi) AS last_version
+FROM v GROUP BY record_id HAVING count(*) > 1
+"""
