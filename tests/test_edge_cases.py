@@ -279,3 +279,18 @@ def test_dashboard_metrics_generic(spark):
         "event_time", F.to_timestamp("t"))
     out = dashboard_metrics(df, ["routeId"], "hour", {"n": F.count(F.lit(1)), "avg": F.avg("kph")}).collect()
     assert [(r["routeId"], r["n"], r["avg"]) for r in out] == [(1, 2, 15.0)]
+
+
+def test_feed_append_continues_ids(spark, scratch):
+    from cdcflow.plans.feed import append_feed
+    # Made-up feed responses.
+    body = json.dumps({"vehicle": [{"id": 1, "routeId": 2, "kph": 3, "lat": 45.0, "lon": -73.0,
+                                    "secsSinceReport": 4}, {"id": 2, "routeId": 2, "kph": 3, "lat": 45.0,
+                                                            "lon": -73.0, "secsSinceReport": 4}]})
+    df = spark.createDataFrame([("p1", 200, body), ("p2", 503, None)], "path string, http_status int, body string") \
+        .withColumn("fetched_at", F.to_timestamp(F.lit("2024-03-01 10:00:00")))
+    first = append_feed(spark, df, f"{scratch}/src", f"{scratch}/fail")
+    assert sorted(r["record_id"] for r in first.collect()) == [1, 2]
+    again = append_feed(spark, df, f"{scratch}/src", f"{scratch}/fail")
+    assert sorted(r["record_id"] for r in again.collect()) == [3, 4]
+    assert spark.read.parquet(f"{scratch}/fail").where("reason = 'http_error'").count() == 2
