@@ -6,13 +6,16 @@ table is read from `<folder>/vehicle_reports.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow import schemas
 from cdcflow.operators import dashboard, dedup
 from cdcflow.operators.decode import conform
-from cdcflow.session import read_table
+from cdcflow.session import read_table, work_path
+from cdcflow.sinks import catalog
 
 TABLE = "vehicle_reports"
 
@@ -81,6 +84,20 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.preview(reports(spark, folder), 10, ["record_id"])
 
 
+def extract_source(spark: SparkSession, source: DataFrame, path: str, table: str) -> DataFrame:
+    """Copies the source table into the lake: conformed to the serving schema,
+    written partitioned by route (rebalanced so a hot route is split over
+    writers) and registered as `table`. `source` is typically read_jdbc(...)
+    split into record_id ranges."""
+    conformed = conform(source, schema=schemas.SERVING_SCHEMA)
+    (conformed.hint("rebalance", "routeid").write.mode("overwrite").partitionBy("routeid").parquet(path))
+    catalog.register_folder_table(spark, table, path)
+    return spark.table(table).select(*schemas.SERVING_COLUMNS)
+
+
 def source_table_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The source table conformed to the serving schema (kph fifth, lower-case names)."""
-    return conform(reports(spark, folder), schema=schemas.SERVING_SCHEMA)
+    """The source table copied into the lake in the serving schema (kph fifth,
+    lower-case names), partitioned by route and registered."""
+    work = work_path(spark, "source_extract")
+    name = "source_extract_" + os.path.basename(work).rsplit("-", 1)[-1]
+    return extract_source(spark, reports(spark, folder), f"{work}/lake", name)

@@ -68,3 +68,10 @@ def teardown_serving(spark: SparkSession, db: str, table: str, view: str) -> Non
     drop_view(spark, f"{db}.{view}")
     drop_table(spark, f"{db}.{table}")
     drop_database(spark, db)
+
+
+def register_folder_table(spark: SparkSession, name: str, path: str) -> None:
+    """Registers Parquet written with partition folders as an external table and
+    adds the partitions found under it."""
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
