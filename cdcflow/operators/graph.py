@@ -1,10 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every vertex repeatedly takes the smallest label
-among itself and its neighbours until no label changes. Each round is a
-join and a grouped min (combined map-side); the labels are checkpointed
-every few rounds to the shared checkpoint folder so lineage stays short
-and a lost executor recomputes one round, not the whole chain.
+Min-label propagation with pointer jumping: every vertex takes the smallest
+label among itself and its neighbours, then the label of its label, until no
+label changes. The jump makes the number of rounds grow with the logarithm of
+the component diameter rather than with the diameter. Each round is joins and
+a grouped min (combined map-side); labels are checkpointed every few rounds to
+the shared checkpoint folder, so lineage stays short and a lost executor
+recomputes at most a few rounds.
 """
 
 from __future__ import annotations
@@ -16,18 +18,27 @@ from cdcflow.session import ensure_checkpoint_dir
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """Returns (vertex, component) with component the smallest vertex id in it."""
+                         checkpoint_every: int = 3) -> DataFrame:
+    """Returns (vertex, component) with component the smallest vertex id in it.
+
+    Runs until no label changes; there is no round limit, so the result is
+    exact for any graph.
+    """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         # Each vertex hears its neighbours' labels; keep the smallest seen.
         heard = both.join(labels, both["b"] == labels["v"]).select(F.col("a").alias("v"), "label")
-        new = (heard.unionByName(labels).groupBy("v").agg(F.min("label").alias("label")))
+        step = heard.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
+        # Pointer jump: a vertex's label's own label is in the same component.
+        via = step.select(F.col("v").alias("lv"), F.col("label").alias("label2"))
+        new = (step.join(via, step["label"] == via["lv"], "left")
+               .select("v", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")))
         new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(
             F.col("label") != F.col("old")).limit(1).count()

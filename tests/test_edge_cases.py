@@ -294,3 +294,12 @@ def test_feed_append_continues_ids(spark, scratch):
     again = append_feed(spark, df, f"{scratch}/src", f"{scratch}/fail")
     assert sorted(r["record_id"] for r in again.collect()) == [3, 4]
     assert spark.read.parquet(f"{scratch}/fail").where("reason = 'http_error'").count() == 2
+
+
+def test_components_of_a_long_chain(spark):
+    # A path 0-1-2-...-199 shuffled: one component, found without a round limit.
+    n = 200
+    edges = spark.range(0, n - 1).select(((F.col("id") * 37) % (n - 1)).alias("k")).select(
+        F.col("k").alias("src"), (F.col("k") + 1).alias("dst"))
+    comp = connected_components(edges).collect()
+    assert len(comp) == n and {r["component"] for r in comp} == {0}
