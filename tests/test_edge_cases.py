@@ -303,3 +303,35 @@ def test_components_of_a_long_chain(spark):
         F.col("k").alias("src"), (F.col("k") + 1).alias("dst"))
     comp = connected_components(edges).collect()
     assert len(comp) == n and {r["component"] for r in comp} == {0}
+
+
+def test_inferred_schema_types_leader_as_text_until_conformed(spark):
+    from cdcflow.operators.decode import after_image, conform, parse_envelope
+    from cdcflow.sources.schema_infer import infer_schema
+    # Made-up sample: the leader is null, so inference types it as a string.
+    sample = spark.createDataFrame([(msg("c", row(1)),)], "body string")
+    inferred = infer_schema(spark, sample)
+    assert inferred["payload"].dataType["after"].dataType["leadingVehicleId"].dataType.simpleString() == "string"
+    live = messages(spark, [msg("c", row(2, leadingVehicleId=77))])
+    parsed = parse_envelope(live, inferred).select(F.col("env.payload.after").alias("after"))
+    raw = parsed.select("after.leadingVehicleId").first()[0]
+    assert raw == "77"
+    typed = conform(parsed.select("after.*"))
+    assert typed.schema["leadingvehicleid"].dataType.simpleString() == "int"
+    assert typed.select("leadingvehicleid").first()[0] == 77
+
+
+def test_null_event_time_loses_within_a_batch(spark, scratch):
+    t = LakeTable(spark, f"{scratch}/lake")
+    vals = [msg("c", row(1, kph=1, t=None), pos=5), msg("u", row(1, kph=2, t=1000), row(1), pos=1)]
+    t.upsert(precombine_rows(decode_changes(messages(spark, vals)), 0), 0, ORDER)
+    assert [(r["kph"], r["event_time"] is None) for r in t.snapshot().collect()] == [(2, False)]
+    only_null = [msg("u", row(1, kph=3, t=None), row(1), pos=9)]
+    t.upsert(precombine_rows(decode_changes(messages(spark, only_null)), 1), 1, ORDER)
+    assert [(r["kph"], r["event_time"]) for r in t.snapshot().collect()] == [(3, None)]
+
+
+def test_deleting_a_routes_last_row_empties_the_route(spark, scratch):
+    got = _mirror_load(spark, f"{scratch}/m", [[msg("c", row(1, route=5), pos=1), msg("c", row(2, route=6), pos=2)],
+                                               [msg("d", None, row(1, route=5), pos=3)]])
+    assert got == [(2, 6, 10)]
