@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.session import ensure_checkpoint_dir
+from cdcflow.session import ensure_checkpoint_dir, reliable_checkpoint
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
+    both = reliable_checkpoint(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = reliable_checkpoint(both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")))
     round_no = 0
     while True:
         round_no += 1
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         via = step.select(F.col("v").alias("lv"), F.col("label").alias("label2"))
         new = (step.join(via, step["label"] == via["lv"], "left")
                .select("v", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")))
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
+        new = reliable_checkpoint(new) if round_no % checkpoint_every == 0 else new.cache()
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()

@@ -10,12 +10,12 @@ from cdcflow import schemas
 from cdcflow.functions.envelope import serving_columns
 from cdcflow.operators import change_log as cl
 from cdcflow.operators.decode import decode_changes, distinct_messages
-from cdcflow.session import read_table
+from cdcflow.session import read_table, spread_small_input
 from cdcflow.sources.change_log import assign_batches, batch_ids
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "change_events")
+    return spread_small_input(read_table(spark, folder, "change_events"))
 
 
 def offset_log(spark: SparkSession, folder: str) -> DataFrame:

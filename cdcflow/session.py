@@ -55,3 +55,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when a static input arrives in fewer
+    partitions than the cluster has (say, one small file with one row group)
+    before CPU-heavy work such as JSON parsing. Large inputs come in many
+    splits already and are returned unchanged, so this never adds a shuffle
+    at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Cuts lineage by writing `df` to the shared checkpoint folder.
+
+    The rows are cached first: a reliable checkpoint otherwise computes its
+    input twice (once to count, once to write).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
