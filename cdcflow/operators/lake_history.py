@@ -34,11 +34,20 @@ def current_rows(files: DataFrame) -> DataFrame:
 
 
 def rank_copies(files: DataFrame) -> DataFrame:
-    """Numbers every complete copy of each record, newest first."""
-    w = Window.partitionBy("record_id").orderBy(
-        F.col("version").desc(), F.col("event_time").desc_nulls_last(), F.col("routeid").desc(),
-        *[F.col(c).asc_nulls_first() for c in SERVING if c not in ("record_id", "event_time", "routeid")])
-    return complete_rows(files).withColumn("copy_rank", F.row_number().over(w))
+    """Numbers every complete copy of each record, newest first.
+
+    Copies repeated whole collapse first (counted map-side), the window runs
+    over each record's distinct rows only, and each distinct row then takes a
+    run of consecutive numbers, one per copy. A record stored many times over
+    therefore never sorts all its copies in one task.
+    """
+    counted = complete_rows(files).groupBy(*STORED).agg(F.count(F.lit(1)).alias("_m"))
+    order = [F.col("version").desc(), F.col("event_time").desc_nulls_last(), F.col("routeid").desc(),
+             *[F.col(c).asc_nulls_first() for c in SERVING if c not in ("record_id", "event_time", "routeid")]]
+    upto = Window.partitionBy("record_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = counted.withColumn("_end", F.sum("_m").over(upto).cast("int")).withColumn("_m", F.col("_m").cast("int"))
+    return ends.select(*STORED, F.explode(F.sequence(F.col("_end") - F.col("_m") + 1, F.col("_end")))
+                       .alias("copy_rank"))
 
 
 def serving_dedup_ordered(files: DataFrame) -> DataFrame:

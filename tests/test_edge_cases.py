@@ -335,3 +335,19 @@ def test_deleting_a_routes_last_row_empties_the_route(spark, scratch):
     got = _mirror_load(spark, f"{scratch}/m", [[msg("c", row(1, route=5), pos=1), msg("c", row(2, route=6), pos=2)],
                                                [msg("d", None, row(1, route=5), pos=3)]])
     assert got == [(2, 6, 10)]
+
+
+def test_bucketed_sequences_equal_whole_entity_windows(spark):
+    from pyspark.sql import Window
+    from cdcflow.operators.sequences import running_count, with_previous
+    # One hot entity holds most rows, spread over many days with gaps; ties in time.
+    rows = [(1 if i % 10 else 2, i // 3, f"2024-03-{1 + (i * 7) % 27:02d} {(i * 5) % 24:02d}:00:00", i % 4 == 0)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "e int, k int, t string, flag boolean").withColumn("t", F.to_timestamp("t"))
+    order = ["t", "k"]
+    got = running_count(with_previous(df, ["e"], order, ["k"], time="t"), ["e"], order, "flag", "n")
+    w = Window.partitionBy("e").orderBy(*order)
+    want = df.withColumn("prev_k", F.lag("k").over(w)).withColumn(
+        "n", F.sum(F.col("flag").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    cols = ["e", "k", "t", "flag", "prev_k", "n"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
