@@ -51,18 +51,25 @@ def _start(df: DataFrame, table: LakeTable, checkpoint: str, name: str, trigger:
 
 
 def route_minute_counts(stream: DataFrame, table: LakeTable, checkpoint: str, name: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, redelivery_horizon: str | None = None) -> StreamingQuery:
     """Reports per route and event-time minute, late changes included.
 
     A redelivered change (same log position and key) counts once: streaming
-    deduplication keeps the change ids in the state store. No watermark, so
-    no late row is dropped; state grows with the number of distinct changes.
+    deduplication keeps the change ids in the state store. By default the
+    state keeps every change id, so the count is exact however late a copy
+    arrives. With `redelivery_horizon` (e.g. "1 day") copies are matched only
+    within that much broker time of the first delivery, which bounds the
+    state; event-time minutes are never cut off either way.
     """
     d = decode_changes(stream)
     ok = d.where((F.col("reason") == "ok") & F.col("op").isin("c", "r") & F.col("after.event_time").isNotNull())
-    rows = ok.select("server_id", "source_file", "source_pos", "source_row", "record_id",
+    rows = ok.select("timestamp", "server_id", "source_file", "source_pos", "source_row", "record_id",
                      *serving_columns("after")[1:])
-    rows = rows.dropDuplicates(["server_id", "source_file", "source_pos", "source_row", "record_id"])
+    change = ["server_id", "source_file", "source_pos", "source_row", "record_id"]
+    if redelivery_horizon:
+        rows = rows.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(change)
+    else:
+        rows = rows.dropDuplicates(change)
     agg = (rows.groupBy("routeid", F.date_trunc("minute", "event_time").alias("minute"), "id")
            .agg(F.count(F.lit(1)).alias("reports"), F.sum("kph").cast("bigint").alias("kph_sum")))
     return _start(agg, table, checkpoint, name, trigger)
