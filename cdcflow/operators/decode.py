@@ -144,11 +144,3 @@ def validate(decoded: DataFrame, on_invalid: str = "quarantine") -> tuple[DataFr
     good = checked.where(F.col("reason") == "ok")
     rejected = checked.where(~F.col("tombstone") & (F.col("reason") != "ok"))
     return good, rejected
-
-
-def upsert_images(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Serving rows of valid c/r/u messages with their log position columns."""
-    extra = extra or []
-    ok = decoded.where((F.col("reason") == "ok") & F.col("op").isin("c", "r", "u"))
-    return ok.select(*extra, "op", "server_id", "source_file", "source_pos", "source_row",
-                     *serving_columns("after"))

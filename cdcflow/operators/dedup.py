@@ -13,6 +13,22 @@ def number_rows(df: DataFrame, key: list[str] | str, order_by: list[Column | str
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(*order_by)))
 
 
+def precombine(batch: DataFrame, key: list[str] | str, order_by: list[str],
+               columns: list[str] | None = None) -> DataFrame:
+    """Keeps, per key, the row with the greatest `order_by` tuple (nulls lowest).
+
+    A max over a struct led by the order columns: a hash aggregate with
+    map-side combine, so a hot key is reduced in every task before the
+    shuffle, with no sort. Equivalent to numbering rows by a descending
+    window and keeping the first. Returns the key and `columns`.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    columns = [c for c in (columns or batch.columns) if c not in key]
+    order = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)]
+    best = batch.groupBy(*key).agg(F.max(F.struct(*order, *[F.col(c) for c in columns])).alias("_best"))
+    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in columns])
+
+
 def first_ranked(df: DataFrame, name: str = "dedup") -> DataFrame:
     """Keeps rank 1."""
     return df.where(F.col(name) == 1)
@@ -36,7 +52,8 @@ def deduplicate(df: DataFrame, key: str, order_by: list[Column] | None = None,
     columns = columns or [c for c in df.columns if c != key]
     rest = [c for c in columns if c != key]
     if order_by:
-        best = df.groupBy(key).agg(F.max(F.struct(*order_by, *[F.col(c) for c in rest])).alias("m"))
+        order = [c.alias(f"_o{i}") for i, c in enumerate(order_by)]
+        best = df.groupBy(key).agg(F.max(F.struct(*order, *[F.col(c) for c in rest])).alias("m"))
     else:
         best = df.groupBy(key).agg(F.first(F.struct(*[F.col(c) for c in rest])).alias("m"))
     out = best.select(key, *[F.col(f"m.{c}").alias(c) for c in rest], F.lit(1).cast("bigint").alias("dedup"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdcflow import schemas
+from cdcflow.operators.dedup import precombine
 
 DELETED = "_deleted"
 RANGE_COLUMN = "key_range"
@@ -290,11 +291,7 @@ class LakeTable:
             return False
         names = self.schema.fieldNames()
         keys = [self.partition] + self.key
-        rest = [c for c in names if c not in keys]
-        best = (batch.groupBy(*keys)
-                .agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("m"))
-                .select(*keys, *[F.col(f"m.{c}").alias(c) for c in rest]))
-        best = best.persist()
+        best = precombine(batch, keys, order, [c for c in names if c not in keys]).persist()
         try:
             touched = self._touched(best)
             if not touched:

@@ -351,3 +351,20 @@ def test_bucketed_sequences_equal_whole_entity_windows(spark):
         "n", F.sum(F.col("flag").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     cols = ["e", "k", "t", "flag", "prev_k", "n"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_numbering_ranking_sorting_and_preview(spark):
+    from cdcflow.operators.dedup import deduplicate, first_ranked, number_rows, precombine, preview, sort_by_key
+    from cdcflow.operators.decode import message_text
+    df = spark.createDataFrame([(3, 1, "a"), (3, 2, "b"), (1, None, "c"), (2, 5, "d"), (1, 4, "e")],
+                               "k int, t int, v string")
+    ranked = first_ranked(number_rows(df, "k", [F.col("t").desc_nulls_last()]))
+    assert sorted((r["k"], r["v"]) for r in ranked.collect()) == [(1, "e"), (2, "d"), (3, "b")]
+    assert [(r["k"], r["v"]) for r in precombine(df, "k", ["t"], ["v"]).orderBy("k").collect()] == \
+        [(1, "e"), (2, "d"), (3, "b")]
+    out = deduplicate(df, "k", order_by=[F.col("t")]).collect()
+    assert [(r["k"], r["v"], r["dedup"]) for r in out] == [(1, "e", 1), (2, "d", 1), (3, "b", 1)]
+    assert [r["k"] for r in sort_by_key(df, "k").collect()] == [1, 1, 2, 3, 3]
+    assert [r["v"] for r in preview(df, 2, ["k", "v"]).collect()] == ["c", "e"]
+    raw = spark.createDataFrame([(0, 1, b"{}", b"k")], "partition int, offset long, value binary, key binary")
+    assert message_text(raw).columns == ["partition", "offset", "value"]
