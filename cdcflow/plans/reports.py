@@ -90,7 +90,7 @@ def extract_source(spark: SparkSession, source: DataFrame, path: str, table: str
     writers) and registered as `table`. `source` is typically read_jdbc(...)
     split into record_id ranges."""
     conformed = conform(source, schema=schemas.SERVING_SCHEMA)
-    (conformed.hint("rebalance", "routeid").write.mode("overwrite").partitionBy("routeid").parquet(path))
+    catalog.write_partitioned(conformed, path, "routeid")
     catalog.register_folder_table(spark, table, path)
     return spark.table(table).select(*schemas.SERVING_COLUMNS)
 

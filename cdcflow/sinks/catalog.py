@@ -70,6 +70,14 @@ def teardown_serving(spark: SparkSession, db: str, table: str, view: str) -> Non
     drop_database(spark, db)
 
 
+def write_partitioned(df, path: str, by: list[str] | str, mode: str = "overwrite") -> None:
+    """Writes Parquet with one folder per value of `by`. The rebalance hint lets
+    adaptive execution split a hot value over several writers, while each
+    folder still gets few, large files."""
+    by = [by] if isinstance(by, str) else list(by)
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+
+
 def register_folder_table(spark: SparkSession, name: str, path: str) -> None:
     """Registers Parquet written with partition folders as an external table and
     adds the partitions found under it."""
