@@ -10,7 +10,7 @@ from cdcflow import schemas
 from cdcflow.functions.envelope import serving_columns
 from cdcflow.operators import change_log as cl
 from cdcflow.operators.decode import decode_changes, distinct_messages
-from cdcflow.session import read_table, spread_small_input
+from cdcflow.session import read_table, spread_small_input, work_path
 from cdcflow.sources.change_log import assign_batches, batch_ids
 
 
@@ -54,8 +54,11 @@ def after_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected messages with their reason and unchanged text."""
-    return distinct_messages(cl.quarantine(decoded_rows(spark, folder, with_value=True)))
+    """Rejected messages with their reason and unchanged text, written to their
+    own table (the streaming load writes the same rows batch by batch)."""
+    path = f"{work_path(spark, 'change_quarantine')}/quarantine"
+    distinct_messages(cl.quarantine(decoded_rows(spark, folder, with_value=True))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def reject_counts_per_batch(spark: SparkSession, folder: str) -> DataFrame:
