@@ -24,6 +24,8 @@ Two merge policies share the layout:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,7 +186,6 @@ class LakeTable:
         existing version; a resumed one keeps its offset; a resumed checkpoint
         the table does not know is refused.
         """
-        import json
         path = f"{self.path}/_stream.json"
         text = self._read_text(path)
         bound = json.loads(text) if text else None
