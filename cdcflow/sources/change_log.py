@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +28,24 @@ def read_change_log(spark: SparkSession, format: str = "kafka", path: str | None
 
 
 def read_change_stream(spark: SparkSession, format: str = "kafka", path: str | None = None,
-                       schema=None, **options: str) -> DataFrame:
+                       schema=None, starting_at: str | None = None, **options: str) -> DataFrame:
     """Subscribes to a stream of change messages.
 
     With Kafka, pass kafka.bootstrap.servers and subscribe; startingOffsets
     defaults to 'earliest' so rows landed before the first start are kept.
-    File formats read Kafka-shaped rows landed under `path` and need `schema`.
+    `starting_at` (a UTC time such as '2024-03-10 00:00:00') starts every
+    partition at its first offset with a broker time at or after it, as a
+    stream started at 'latest' at that moment would. File formats read
+    Kafka-shaped rows landed under `path` and need `schema`.
     """
     reader = spark.readStream.format(format)
     if format == "kafka":
+        if starting_at is not None:
+            moment = datetime.datetime.fromisoformat(starting_at).replace(tzinfo=datetime.timezone.utc)
+            options.setdefault("startingTimestamp", str(int(moment.timestamp() * 1000)))
         options.setdefault("startingOffsets", "earliest")
+    elif starting_at is not None:
+        raise ValueError("starting_at needs broker offsets; for landed files filter the replay instead")
     if schema is not None:
         reader = reader.schema(schema)
     reader = reader.options(**options)
