@@ -61,14 +61,13 @@ def latest_positions(df: DataFrame, vehicle: str = "id",
 def busiest_routes(df: DataFrame, n: int = 10) -> DataFrame:
     """Top-n routes by report count, ties to the smaller route, with share of all rows."""
     counts = df.groupBy("routeId").agg(F.count(F.lit(1)).alias("reports"))
-    total = df.agg(F.count(F.lit(1)).alias("total"))
+    # The table's row count is a scalar subquery, evaluated once, not a join.
+    total = df.select(F.count(F.lit(1))).scalar()
     top = counts.orderBy(F.col("reports").desc(), F.col("routeId").asc()).limit(n)
     w = Window.orderBy(F.col("reports").desc(), F.col("routeId").asc())
     # The window runs over at most n rows, after the top-n cut.
-    # The total is a single row, joined on a constant key.
-    return (top.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one")
-            .select(F.row_number().over(w).alias("rank"), "routeId", "reports",
-                    (F.col("reports") / F.col("total")).alias("share")))
+    return top.select(F.row_number().over(w).alias("rank"), "routeId", "reports",
+                      (F.col("reports") / total).alias("share"))
 
 
 def speed_histogram(df: DataFrame, width: int = 10) -> DataFrame:

@@ -18,6 +18,9 @@ BATCH_JOBS = {
     "serving_dedup_ordered": lake.serving_dedup_ordered, "vehicle_sessions": trips.vehicle_sessions,
     "gps_glitches": trips.gps_glitches, "read_feed_typed": feed.read_feed_typed,
     "busiest_routes_top10": reports.busiest_routes_top10,
+    "vehicle_bunching": trips.vehicle_bunching, "leader_gaps": trips.leader_gaps,
+    "duplicate_fix_detection": trips.duplicate_fix_detection,
+    "stratified_sample_by_route": trips.stratified_sample_by_route,
 }
 
 
@@ -29,6 +32,7 @@ def _plan(df) -> str:
 def test_plan_shape(spark, data_dir, name):
     plan = _plan(BATCH_JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     # Generated parses: the envelope once; a feed body once plus the vehicle list
     # (one CASE holding the list and single-object forms).
     parses = len(re.findall(r"Generate explode\(array\(", plan))
