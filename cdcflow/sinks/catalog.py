@@ -20,8 +20,10 @@ def register_table(spark: SparkSession, name: str, path: str, folders: list[tupl
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "routeid")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `version` bigint, `routeid` int) "
               f"USING parquet PARTITIONED BY (version, routeid) LOCATION '{path}'")
-    if folders:
-        parts = " ".join(f"PARTITION (version={int(v)}, routeid={int(r)})" for v, r in folders)
+    # Partitions are added in chunks so a lake with many folders does not make
+    # one enormous statement.
+    for i in range(0, len(folders), 500):
+        parts = " ".join(f"PARTITION (version={int(v)}, routeid={int(r)})" for v, r in folders[i:i + 500])
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
 
 
