@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def infer_schema(spark: SparkSession, samples: DataFrame, column: str = "body") -> T.StructType:
-    """Spark's JSON inference over sample documents, one document per row."""
+def infer_schema(spark: SparkSession, samples: DataFrame | str, column: str = "body") -> T.StructType:
+    """Spark's JSON inference over sample documents.
+
+    `samples` is a folder of sample message files (one document per file,
+    which may span lines) or a DataFrame with one document per row in
+    `column` (a handful of samples, handed to the reader as strings).
+    """
+    if isinstance(samples, str):
+        return spark.read.option("multiLine", "true").json(samples).schema
     return spark.read.json(samples.select(column).rdd.map(lambda r: r[0])).schema
 
 

@@ -368,3 +368,18 @@ def test_numbering_ranking_sorting_and_preview(spark):
     assert [r["v"] for r in preview(df, 2, ["k", "v"]).collect()] == ["c", "e"]
     raw = spark.createDataFrame([(0, 1, b"{}", b"k")], "partition int, offset long, value binary, key binary")
     assert message_text(raw).columns == ["partition", "offset", "value"]
+
+
+def test_schema_inferred_from_sample_files(spark, scratch):
+    from cdcflow.sources.schema_infer import infer_schema
+    import os
+    folder = scratch.replace("file:", "")
+    os.makedirs(f"{folder}/samples", exist_ok=True)
+    # Made-up sample messages, one pretty-printed document per file.
+    for i, body in enumerate([msg("c", row(1)), msg("u", row(1, leadingVehicleId=3), row(1))]):
+        with open(f"{folder}/samples/m{i}.json", "w") as f:
+            f.write(json.dumps(json.loads(body), indent=2))
+    s = infer_schema(spark, f"{folder}/samples")
+    after = s["payload"].dataType["after"].dataType
+    assert after["leadingVehicleId"].dataType.simpleString() == "bigint"
+    assert after["kph"].dataType.simpleString() == "bigint"
