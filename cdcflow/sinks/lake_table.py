@@ -146,6 +146,26 @@ class LakeTable:
         wanted = {p if "=" in str(p) else self.folder_of((p,)) for p in partitions}
         return {p: v for p, v in self._index.items() if p in wanted}
 
+    def expired_folders(self, keep: int = 2) -> list[str]:
+        """Paths of folders no reader needs while each partition keeps its newest
+        `keep` complete versions: older complete folders, and incomplete ones
+        older than the partition's newest complete folder. Listing only; the
+        caller decides when to delete them."""
+        complete: dict[str, list[int]] = {}
+        for v, rel in self.folders():
+            complete.setdefault(rel, []).append(v)
+        out = []
+        for rel, vs in complete.items():
+            out.extend(f"{self.version_path(v)}/{rel}" for v in sorted(vs, reverse=True)[keep:])
+        for v in self.versions(complete_only=False):
+            if self.is_complete(v):
+                continue
+            for rel in self._leaf_folders(self.version_path(v)):
+                newest = max(complete.get(rel, [-1]))
+                if v < newest and not self._exists(f"{self.version_path(v)}/{rel}/_SUCCESS"):
+                    out.append(f"{self.version_path(v)}/{rel}")
+        return sorted(out)
+
     def next_version(self) -> int:
         vs = self.versions(complete_only=False)
         return (max(vs) + 1) if vs else 0

@@ -383,3 +383,13 @@ def test_schema_inferred_from_sample_files(spark, scratch):
     after = s["payload"].dataType["after"].dataType
     assert after["leadingVehicleId"].dataType.simpleString() == "bigint"
     assert after["kph"].dataType.simpleString() == "bigint"
+
+
+def test_expired_folders_keep_the_newest_complete_versions(spark, scratch):
+    t = LakeTable(spark, f"{scratch}/lake")
+    for v in range(4):
+        vals = [msg("u" if v else "c", row(1, kph=v), row(1) if v else None, pos=v + 1)]
+        t.upsert(precombine_rows(decode_changes(messages(spark, vals)), v), v, ORDER)
+    # Versions 0 and 1 are superseded once two newer complete ones exist.
+    assert t.expired_folders(keep=2) == [f"{scratch}/lake/version=0/routeid=1", f"{scratch}/lake/version=1/routeid=1"]
+    assert [r["kph"] for r in t.snapshot().collect()] == [3]
