@@ -10,6 +10,7 @@ from cdcflow import schemas
 from cdcflow.functions.envelope import serving_columns
 from cdcflow.operators import change_log as cl
 from cdcflow.operators.decode import decode_changes, distinct_messages
+from cdcflow.operators.dedup import precombine
 from cdcflow.session import read_table, spread_small_input, work_path
 from cdcflow.sources.change_log import assign_batches, batch_ids
 
@@ -105,12 +106,9 @@ def precombine_batches(spark: SparkSession, folder: str) -> DataFrame:
     rows = d.select("batch_id", "partition", "offset", "source_file", "source_pos", "source_row",
                     F.col("after.event_time").alias("_t"), *serving_columns("after"))
     keys = ["batch_id", "routeid", "record_id"]
-    rest = [c for c in schemas.SERVING_COLUMNS if c not in keys]
-    best = rows.groupBy(*keys).agg(F.max(F.struct(
-        "_t", "source_file", "source_pos", "source_row", "offset", "partition", *rest)).alias("m"))
-    return best.select("batch_id", F.col("m.partition").alias("partition"), F.col("m.offset").alias("offset"),
-                       "record_id", *[F.col(f"m.{c}").alias(c) if c in rest else F.col(c)
-                                      for c in schemas.SERVING_COLUMNS if c != "record_id"])
+    best = precombine(rows, keys, ["_t", "source_file", "source_pos", "source_row", "offset"],
+                      ["partition", "offset"] + [c for c in schemas.SERVING_COLUMNS if c not in keys])
+    return best.select("batch_id", "partition", "offset", *schemas.SERVING_COLUMNS)
 
 
 def redelivered_changes(spark: SparkSession, folder: str) -> DataFrame:
