@@ -43,7 +43,8 @@ class LakeTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = schemas.SERVING_SCHEMA,
                  key: list[str] | str = schemas.KEY, partition: str = schemas.PARTITION_COLUMN,
-                 policy: str = "precombine", key_range: int | None = None):
+                 policy: str = "precombine", key_range: int | None = None,
+                 order_schema: T.StructType | None = None):
         if policy not in ("precombine", "mirror"):
             raise ValueError("policy must be 'precombine' or 'mirror'")
         self.spark = spark
@@ -57,6 +58,11 @@ class LakeTable:
         # those ranges instead of whole routes.
         self.key_range = key_range
         self.partitions = [partition] + ([RANGE_COLUMN] if key_range else [])
+        # With an order schema (precombine only), each stored row keeps its
+        # ordering tuple and an upsert is a max over stored and new rows, so
+        # the result does not depend on the order in which batches are
+        # written. Without one, a batch row simply replaces the stored row.
+        self.order_schema = order_schema
         # Folder -> newest complete version, listed once and then kept current
         # by this writer, so a long-running stream does not list every version
         # folder on every batch. Assumes one writer; refresh() re-lists.
@@ -230,6 +236,8 @@ class LakeTable:
             fields = fields + [T.StructField(DELETED, T.BooleanType()),
                                T.StructField("_server_id", T.LongType()), T.StructField("_file", T.StringType()),
                                T.StructField("_pos", T.LongType()), T.StructField("_row", T.IntegerType())]
+        if self.order_schema is not None:
+            fields = fields + list(self.order_schema.fields)
         part_type = self.schema[self.partition].dataType
         extra = [T.StructField(RANGE_COLUMN, T.LongType())] if self.key_range else []
         return T.StructType(fields + [T.StructField("version", T.LongType()),
@@ -312,12 +320,19 @@ class LakeTable:
             return False
         names = self.schema.fieldNames()
         keys = [self.partition] + self.key
-        best = precombine(batch, keys, order, [c for c in names if c not in keys]).persist()
+        kept = [c for c in names if c not in keys]
+        if self.order_schema is not None:
+            kept = kept + self.order_schema.fieldNames()
+            names = names + self.order_schema.fieldNames()
+        best = precombine(batch, keys, order, kept).persist()
         try:
             touched = self._touched(best)
             if not touched:
                 return False
-            if self.current_folders(touched):
+            if self.current_folders(touched) and self.order_schema is not None:
+                current = self.stored(touched).select(*names)
+                merged = precombine(current.unionByName(best.select(*names)), keys, order, kept)
+            elif self.current_folders(touched):
                 current = self.stored(touched).select(*names)
                 merged = current.join(best.select(*keys), keys, "left_anti").unionByName(best.select(*names))
             else:

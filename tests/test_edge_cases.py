@@ -393,3 +393,16 @@ def test_expired_folders_keep_the_newest_complete_versions(spark, scratch):
     # Versions 0 and 1 are superseded once two newer complete ones exist.
     assert t.expired_folders(keep=2) == [f"{scratch}/lake/version=0/routeid=1", f"{scratch}/lake/version=1/routeid=1"]
     assert [r["kph"] for r in t.snapshot().collect()] == [3]
+
+
+def test_stored_order_makes_precombine_independent_of_write_order(spark, scratch):
+    from cdcflow.streaming.upsert_stream import ORDER_SCHEMA
+    newer = decode_changes(messages(spark, [msg("u", row(1, kph=5, t=1000), row(1), pos=50)])) \
+        .withColumn("batch_id", F.lit(5).cast("long"))
+    older = decode_changes(messages(spark, [msg("c", row(1, kph=3, t=9000), pos=30)])) \
+        .withColumn("batch_id", F.lit(3).cast("long"))
+    t = LakeTable(spark, f"{scratch}/lake", order_schema=ORDER_SCHEMA)
+    # Recorded batch 5 is written first, recorded batch 3 second: batch 5 still wins.
+    t.upsert(precombine_rows(newer, 0), 0, ORDER)
+    t.upsert(precombine_rows(older, 1), 1, ORDER)
+    assert [r["kph"] for r in t.snapshot().collect()] == [5]
