@@ -90,7 +90,7 @@ class VantageTree:
         self.found[asking] = np.take_along_axis(ids, best, 1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = 0.25, key: str = "vec_id",
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = 0.3, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """Each query's `k` nearest found: query_id, rank from 1, <key>, score; ties go to the smaller key."""
 

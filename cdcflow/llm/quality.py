@@ -24,7 +24,7 @@ BUCKET_BITS = 18
 # Texts are cut into n-grams in slices of about this many bytes, to bound memory.
 SLICE_BYTES = 1 << 20
 # Marks around each text, so that the first and last words have neighbours too.
-START, END = b"\x02 ", b" \x03\n\n"
+START, END = b"\x02  ", b" \x03\n"
 MIX, PAIR, REPEATED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 # Odd multipliers by position within a word; they repeat after 64 bytes.
 POSITIONS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -44,7 +44,7 @@ def ngrams(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     """
     marked = [START + t + END for t in texts]
     # The start of one more text follows, so that the last text ends like the others.
-    data = np.frombuffer(b"".join([*marked, START, b" "]), np.uint8)
+    data = np.frombuffer(b"".join([*marked, START]), np.uint8)
     starts = np.cumsum([0] + [len(t) for t in marked[:-1]])
     two = data[:-1].astype(np.uint64) | (data[1:].astype(np.uint64) << np.uint64(8))
     four = two[:-2] | (two[2:] << np.uint64(16))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm import bpe, mixing, neighbours, quality, sharding, simhash, topk
+from cdcflow.llm import bpe, licences, mixing, neighbours, pii, quality, secrets, sharding, simhash, spans, topk
 from cdcflow.session import read_table
 
 MIX_WEIGHTS = [3, 1, 2]
@@ -79,3 +79,25 @@ def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.assign_shards(documents, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in every document, as counts, a digest of what its form gives away, and all spans."""
+    found = pii.find_personal_data(read_table(spark, sf_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", *[spans.count(F.col("found"), i).alias(f"n_{k}") for i, k in enumerate(pii.KINDS)],
+                        F.sha2(spans.joined(F.col("found"), pii.KINDS), 256).alias("base_sha256"),
+                        spans.joined(F.concat("found", "added"), pii.KINDS).alias("spans"))
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets in every document, and how many of them look live or are widely shared."""
+    found = secrets.find_secrets(read_table(spark, sf_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", *[spans.count(F.col("found"), i).alias(f"n_{k}") for i, k in enumerate(secrets.KINDS)],
+                        F.sha2(spans.joined(F.col("found"), secrets.KINDS, by_start=True), 256).alias("base_sha256"),
+                        spans.joined(F.concat("found", "added"), secrets.KINDS, by_start=True).alias("spans"),
+                        F.col("live").alias("n_live"), F.col("shared").alias("n_shared"))
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that documents name, with the notice and its similarity to the licence's usual one."""
+    return licences.find_licences(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
