@@ -88,7 +88,9 @@ def roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _connect(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links from each fingerprint to the first that it connects to under its own key."""
+    """Links from each fingerprint to the first that it connects to under its own key.
+
+    In one order everywhere, they lead to few fingerprints over and over."""
     a, b, held, at = [], [], 0, np.arange(len(keys))
     for step in range(1, len(keys)):
         at = at[at < len(keys) - step]
@@ -114,7 +116,7 @@ def links(fingerprints: DataFrame, max_bits: int = 4, name: str = "fingerprint")
     """Pairs (src, dst) of distinct fingerprints that connect all that differ in at most `max_bits`."""
     indexed = fingerprints.select(name, F.explode(index_keys(F.col(name), max_bits)).alias("key"))
     sorted_keys = (indexed.select(F.xxhash64("key").alias("key"), name)
-                   .repartition("key").sortWithinPartitions("key"))
+                   .repartition("key").sortWithinPartitions("key", name))
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -135,13 +137,22 @@ def links(fingerprints: DataFrame, max_bits: int = 4, name: str = "fingerprint")
     return sorted_keys.mapInArrow(connect, "src long, dst long").distinct()
 
 
+def contract(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same: each node's neighbours link to the smallest of them instead."""
+    low = links.groupBy("src").agg(F.min("dst").alias("low"))
+    ends = links.join(low, "src").select(F.explode(F.array("src", "dst")).alias("node"), "low")
+    return (ends.where("node != low").select(F.greatest("node", "low").alias("src"), F.least("node", "low").alias("dst"))
+            .distinct())
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """One row per document: its key, fingerprint and `component_id`, the
     smallest key among the documents that links connect it to."""
     prints = reliable_checkpoint(add_fingerprint(df.select(key, text), text, shingle).drop(text))
     distinct = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
-    groups = connected_components(links(distinct, max_bits)).withColumnRenamed("vertex", "fingerprint")
+    few = contract(contract(reliable_checkpoint(links(distinct, max_bits))))
+    groups = connected_components(few).withColumnRenamed("vertex", "fingerprint")
     smallest = (distinct.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("group_first")))
     first = (distinct.join(groups.join(smallest, "component"), "fingerprint", "left")
              .select("fingerprint", F.coalesce("group_first", "first").alias("component_id")))
