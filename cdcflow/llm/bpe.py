@@ -18,9 +18,10 @@ import json
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ PIECES = re.compile(rf" ?[{LETTERS}]+| ?[{NUMBERS}]+|'(?:[stmd]|re|ve|ll)| ?[^{S
 OTHER_CHARACTERS = re.compile("[^\0-ɏ]")
 # Pieces remembered by one worker process in each of two generations, the longest
 # piece worth it, and the token pairs remembered.
-KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 250_000, 40, 1_000_000
+KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 350_000, 40, 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -99,8 +100,13 @@ class PrefixEncoder:
         for text, token in ids.items():
             self.ending.add_word(text, (token, len(text)))
         self.ending.make_automaton()
-        self.bytes = {token: text.encode("latin-1") for text, token in ids.items()}
-        self.bytes |= {token: text.encode() for text, token in added.items()}
+        # All tokens' bytes in one row, and where each begins.
+        texts = {token: text.encode("latin-1") for text, token in ids.items()}
+        texts |= {token: text.encode() for text, token in added.items()}
+        in_order = [texts.get(i, b"") for i in range(max(texts) + 1)]
+        self.pool = np.frombuffer(b"".join(in_order), np.uint8)
+        self.sizes = np.array([len(t) for t in in_order])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.known = Remembered(self.encode_piece, KNOWN_PIECES, KNOWN_LENGTH)
         self.pairs: dict[tuple[int, int], bool] = {}
 
@@ -129,10 +135,11 @@ class PrefixEncoder:
                     return False
         return True
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> bytes:
+        """The piece's ids as 32-bit integers in a row."""
         text = piece.encode().decode("latin-1")
         if text in self.ids:
-            return (self.ids[text],)
+            return array("i", [self.ids[text]]).tobytes()
         # last[i]: the last token of the prefix that ends with byte i; last[-1] stands for the empty prefix.
         last, size = [None] * len(text) + [-1], [0] * len(text)
         pairs = self.pairs
@@ -150,24 +157,32 @@ class PrefixEncoder:
         while end >= 0:
             out.append(last[end])
             end -= size[end]
-        return tuple(reversed(out))
+        out.reverse()
+        return array("i", out).tobytes()
 
     def pieces(self, text: str) -> list[str]:
         if not OTHER_CHARACTERS.search(text):
             return PIECES.findall(text)
         return [text[start:end] for _, (start, end) in self.cut.pre_tokenize_str(text)]
 
-    def encode(self, text: str) -> array:
-        out = array("i")
-        for part in self.at_added.split(text) if self.added else [text]:
-            if part in self.added:
-                out.append(self.added[part])
-            else:
-                out.extend(chain.from_iterable(map(self.known.__getitem__, self.pieces(part))))
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def encode(self, text: str) -> bytes:
+        """The text's ids as 32-bit integers in a row."""
+        if not self.added:
+            return b"".join(map(self.known.__getitem__, self.pieces(text)))
+        return b"".join(array("i", [self.added[part]]).tobytes() if part in self.added else
+                        b"".join(map(self.known.__getitem__, self.pieces(part))) for part in self.at_added.split(text))
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts of several runs of ids; the i-th ends before ids[ends[i]]."""
+        sizes = self.sizes[ids]
+        to = np.cumsum(sizes)
+        data = self.pool[np.repeat(self.starts[ids] - to + sizes, sizes) + np.arange(to[-1] if len(to) else 0)]
+        cuts = np.concatenate([[0], to])[np.concatenate([[0], ends])]
+        try:
+            str(data, "utf-8")
+        except UnicodeDecodeError:  # ids that end within a character
+            return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(cuts)], pa.string())
+        return pa.StringArray.from_buffers(len(ends), pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
 
 
 @lru_cache(maxsize=1)
@@ -188,11 +203,10 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        bpe, flat, ends = encoder(vocabulary.value), array("i"), array("i", [0])
-        for value in texts:
-            flat.extend(bpe.encode(value.as_py() or ""))
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(flat), pa.int32()))
+        bpe = encoder(vocabulary.value)
+        rows = [bpe.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0] + [len(row) // 4 for row in rows]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return df.withColumn(ids, token_ids(F.col(text)))
 
@@ -203,8 +217,7 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "token_ids", text: st
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        bpe = encoder(vocabulary.value)
-        return pa.array([bpe.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows],
-                        pa.string())
+        ends = np.cumsum([len(row) if row.is_valid else 0 for row in rows])
+        return encoder(vocabulary.value).decode(rows.flatten().to_numpy(), ends)
 
     return df.withColumn(text, decoded(F.col(ids)))
