@@ -55,11 +55,11 @@ def template_pairs(notice: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in pairwise(words)})
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, without punctuation."""
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    return F.array_distinct(F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-                                        lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))))
+def word_pairs(words: Column) -> Column:
+    """The distinct pairs of neighbours in an array of words."""
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest),
+                                       lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def find_licences(df: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, list[str]] = TEMPLATES,
@@ -77,15 +77,17 @@ def find_licences(df: DataFrame, key: str = "doc_id", text: str = "text", templa
     table = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"))
                       for name, pairs in known])
 
-    # Most texts lack even the longer words of those pairs. (Exploding keeps the lower-case text from being made anew
-    # for each of the words.)
-    words = sorted({max(pair.split(), key=len) for pair in telling})
+    # Most texts lack even the longer words of those pairs. (Exploding an array of one keeps the text, and later the
+    # words, from being made anew at each use.)
+    longer = sorted({max(pair.split(), key=len) for pair in telling})
     texts = df.select(key, F.explode(F.array(F.lower(text))).alias("_text"))
-    texts = texts.where(reduce(or_, [F.contains("_text", F.lit(w)) for w in words]))
+    texts = texts.where(reduce(or_, [F.contains("_text", F.lit(w)) for w in longer]))
     whole = F.col("_text")
     pieces = F.array_distinct(F.concat(F.split(whole, "\n"), F.split(whole, r"\n[\x20\t\r]*+\n"), F.array(whole)))
     each = texts.select(key, F.explode(pieces).alias("notice"))
-    each = each.select(key, "notice", F.explode(F.array(word_pairs(F.col("notice")))).alias("_pairs")).where(
+    words = F.regexp_extract_all("notice", F.lit(WORD), F.lit(0))
+    each = each.select(key, "notice", F.explode(F.array(words)).alias("_words"))
+    each = each.select(key, "notice", F.explode(F.array(word_pairs(F.col("_words")))).alias("_pairs")).where(
         F.arrays_overlap("_pairs", F.array(*map(F.lit, telling))))
 
     def compared(template: Column) -> Column:
