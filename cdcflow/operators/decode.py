@@ -113,7 +113,8 @@ def conform(df: DataFrame, rename: dict[str, str] | None = None,
     """Renames, reorders and casts columns to a declared schema.
 
     `rename` maps target names to input names; by default names match
-    case-insensitively (routeId -> routeid).
+    case-insensitively (routeId -> routeid). Whole numbers become timestamps
+    as epoch milliseconds, which is how messages carry them.
     """
     lower = {c.lower(): c for c in df.columns}
     cols: list[Column] = []
@@ -122,7 +123,8 @@ def conform(df: DataFrame, rename: dict[str, str] | None = None,
         if src is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         else:
-            cols.append(F.col(src).cast(f.dataType).alias(f.name))
+            millis = isinstance(f.dataType, T.TimestampType) and isinstance(df.schema[src].dataType, T.LongType)
+            cols.append((F.timestamp_millis(src) if millis else F.col(src).cast(f.dataType)).alias(f.name))
     return df.select(*cols)
 
 

@@ -11,12 +11,12 @@ from cdcflow.functions.envelope import serving_columns
 from cdcflow.operators import change_log as cl
 from cdcflow.operators.decode import decode_changes, distinct_messages
 from cdcflow.operators.dedup import precombine
-from cdcflow.session import read_table, spread_small_input, work_path
+from cdcflow.session import read_table, work_path
 from cdcflow.sources.change_log import assign_batches, batch_ids
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_input(read_table(spark, folder, "change_events"))
+    return read_table(spark, folder, "change_events")
 
 
 def offset_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +143,7 @@ def out_of_order_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Image fields the declared schema lacks."""
-    msgs = messages(spark, folder).select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
-    return cl.schema_drift_fields(msgs)
+    return cl.schema_drift_fields(messages(spark, folder).select("partition", "offset", "value"))
 
 
 def point_in_time_state(spark: SparkSession, folder: str, as_of: str = "2024-03-15 00:00:00") -> DataFrame:

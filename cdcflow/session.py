@@ -13,15 +13,12 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Jobs that cut lineage or need a table of their own write under it, so that
-    a lost executor never takes intermediate state with it.
+    a lost executor never takes intermediate state with it. Where no folder
+    is named, the warehouse serves, which all executors share as well.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
-        )
+    root = (spark.conf.get(CHECKPOINT_SETTING, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work")
     return root.rstrip("/")
 
 
@@ -57,16 +54,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when a static input arrives in fewer
-    partitions than the cluster has (say, one small file with one row group)
-    before CPU-heavy work such as JSON parsing. Large inputs come in many
-    splits already and are returned unchanged, so this never adds a shuffle
-    at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of one small file on whatever file system the path names, or None."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A").next()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes or replaces one small file."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from cdcflow import schemas
 from cdcflow.operators.dedup import precombine
+from cdcflow.session import read_text, write_text
 
 DELETED = "_deleted"
 RANGE_COLUMN = "key_range"
@@ -43,12 +44,21 @@ class LakeTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = schemas.SERVING_SCHEMA,
                  key: list[str] | str = schemas.KEY, partition: str = schemas.PARTITION_COLUMN,
-                 policy: str = "precombine", key_range: int | None = None,
+                 policy: str | None = None, key_range: int | None = None,
                  order_schema: T.StructType | None = None):
-        if policy not in ("precombine", "mirror"):
+        if policy not in (None, "precombine", "mirror"):
             raise ValueError("policy must be 'precombine' or 'mirror'")
         self.spark = spark
         self.path = path.rstrip("/")
+        # Settings that shape the files are kept with them; a table opened by its path alone takes them over.
+        text = self._read_text(f"{self.path}/_table.json")
+        self._noted = json.loads(text) if text else None
+        if self._noted:
+            for name, given in (("policy", policy), ("key_range", key_range)):
+                if given is not None and given != self._noted[name]:
+                    raise ValueError(f"{self.path} has {name} {self._noted[name]}, not {given}")
+            policy, key_range = self._noted["policy"], self._noted["key_range"]
+        policy = policy or "precombine"
         self.schema = schema
         self.key = [key] if isinstance(key, str) else list(key)
         self.partition = partition
@@ -178,56 +188,47 @@ class LakeTable:
 
     # ---- stream binding ------------------------------------------------
     def _read_text(self, path: str) -> str | None:
-        fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
+        return read_text(self.spark, path)
 
     def _write_text(self, path: str, text: str) -> None:
-        fs, jvm = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+        write_text(self.spark, path, text)
 
-    def bind_stream(self, checkpoint: str, fresh: bool) -> int:
-        """Version number of a stream's batch 0 for this table.
+    def bind_stream(self, checkpoint: str, fresh: bool) -> None:
+        """Makes this table follow one stream, known by its checkpoint.
 
-        Batch ids restart at 0 with a new checkpoint; were they used as
-        versions unchanged, the new stream's batches would look finished and be
-        skipped. The table records the checkpoint it is bound to and the
-        version its batch 0 maps to: a fresh checkpoint starts after every
-        existing version; a resumed one keeps its offset; a resumed checkpoint
-        the table does not know is refused.
+        A fresh checkpoint takes the table over, after all existing versions;
+        a resumed checkpoint that the table does not follow is refused.
         """
-        path = f"{self.path}/_stream.json"
-        text = self._read_text(path)
-        bound = json.loads(text) if text else None
+        bound = self._stream()
         checkpoint = checkpoint.rstrip("/")
-        if fresh:
-            base = self.next_version()
-            self._write_text(path, json.dumps({"checkpoint": checkpoint, "base_version": base}))
-            return base
-        if bound is None:
-            if self.versions(complete_only=False):
-                raise RuntimeError(f"{self.path} was not written by the stream checkpointed at {checkpoint}")
-            self._write_text(path, json.dumps({"checkpoint": checkpoint, "base_version": 0}))
-            return 0
-        if bound["checkpoint"] != checkpoint:
+        if not fresh and bound is None and self.versions(complete_only=False):
+            raise RuntimeError(f"{self.path} was not written by the stream checkpointed at {checkpoint}")
+        if not fresh and bound is not None and bound["checkpoint"] != checkpoint:
             raise RuntimeError(f"{self.path} is bound to the stream checkpointed at {bound['checkpoint']}")
-        return int(bound["base_version"])
+        if fresh or bound is None:
+            self._note_batch(checkpoint, -1, self.next_version() - 1)
+
+    def _stream(self) -> dict | None:
+        text = self._read_text(f"{self.path}/_stream.json")
+        return json.loads(text) if text else None
+
+    def _note_batch(self, checkpoint: str, batch: int, version: int) -> None:
+        self._write_text(f"{self.path}/_stream.json",
+                         json.dumps({"checkpoint": checkpoint, "batch": batch, "version": version}))
+
+    def version_of_batch(self, batch_id: int) -> int:
+        """The version that a batch of the bound stream writes.
+
+        It is noted before the batch writes, so a replayed batch finds its own
+        version again, and any other batch gets one that neither an earlier
+        batch nor a compaction has taken.
+        """
+        bound = self._stream()
+        if bound["batch"] == batch_id:
+            return bound["version"]
+        version = max(self.next_version(), bound["version"] + 1)
+        self._note_batch(bound["checkpoint"], batch_id, version)
+        return version
 
     # ---- reads ---------------------------------------------------------
     def _stored_schema(self) -> T.StructType:
@@ -269,10 +270,10 @@ class LakeTable:
 
     def all_versions(self, complete_only: bool = True) -> DataFrame:
         """Every stored copy across version folders, as a plain Parquet reader sees them."""
-        vs = self.versions(complete_only)
-        if not vs:
+        paths = ([f"{self.version_path(v)}/{rel}" for v, rel in self.folders()] if complete_only else
+                 [self.version_path(v) for v in self.versions(complete_only=False)])
+        if not paths:
             return self.spark.createDataFrame([], self._stored_schema())
-        paths = [self.version_path(v) for v in vs]
         return self.spark.read.option("basePath", self.path).schema(self._stored_schema()).parquet(*paths)
 
     # ---- writes --------------------------------------------------------
@@ -282,6 +283,9 @@ class LakeTable:
         A rebalance hint on the partition column lets adaptive execution split
         a hot partition across tasks instead of writing it from one.
         """
+        if self._noted is None:
+            self._noted = {"policy": self.policy, "key_range": self.key_range}
+            self._write_text(f"{self.path}/_table.json", json.dumps(self._noted))
         if self.key_range and RANGE_COLUMN not in df.columns:
             df = df.withColumn(RANGE_COLUMN, self._range())
         cols = [c for c in self._stored_schema().fieldNames() if c != "version"]
@@ -333,7 +337,9 @@ class LakeTable:
                 current = self.stored(touched).select(*names)
                 merged = precombine(current.unionByName(best.select(*names)), keys, order, kept)
             elif self.current_folders(touched):
-                current = self.stored(touched).select(*names)
+                # A stored key may have several rows, as other writers leave them; the latest counts.
+                latest = [c for c in ["event_time"] if c in kept]
+                current = precombine(self.stored(touched).select(*names), keys, latest, kept).select(*names)
                 merged = current.join(best.select(*keys), keys, "left_anti").unionByName(best.select(*names))
             else:
                 merged = best.select(*names)  # only new folders: nothing to merge with

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cdcflow.sinks.lake_table import LakeTable
 
 
-def read_snapshot(spark: SparkSession, path: str, policy: str = "precombine", **table_options) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, **table_options) -> DataFrame:
     """Current state: per route, the newest complete version folder; mirror
     tables also hide delete markers."""
-    return LakeTable(spark, path, policy=policy, **table_options).snapshot()
+    return LakeTable(spark, path, **table_options).snapshot()
 
 
 def read_all_versions(spark: SparkSession, path: str, complete_only: bool = True, **table_options) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcflow.functions.envelope import serving_columns
 from cdcflow.operators.decode import decode_changes
+from cdcflow.session import path_exists
 from cdcflow.sinks.lake_table import LakeTable
 
 ROUTE_MINUTE_STATE = T.StructType([
@@ -41,11 +42,17 @@ VEHICLE_BUCKETS = 16
 
 def _upsert_each_batch(table: LakeTable):
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.withColumn("_batch", F.lit(batch_id)), batch_id, ["_batch"])
+        version = table.version_of_batch(batch_id)
+        if table.is_complete(version):
+            # Written before a crash. Spark commits a batch's state only once its rows have been read.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(batch.withColumn("_batch", F.lit(version)), version, ["_batch"])
     return process
 
 
 def _start(df: DataFrame, table: LakeTable, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
+    table.bind_stream(checkpoint, fresh=not path_exists(table.spark, f"{checkpoint.rstrip('/')}/offsets"))
     return (df.writeStream.queryName(name).outputMode("update").foreachBatch(_upsert_each_batch(table))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
