@@ -17,9 +17,8 @@ def precombine(batch: DataFrame, key: list[str] | str, order_by: list[str],
                columns: list[str] | None = None) -> DataFrame:
     """Keeps, per key, the row with the greatest `order_by` tuple (nulls lowest).
 
-    A max over a struct led by the order columns: a hash aggregate with
-    map-side combine, so a hot key is reduced in every task before the
-    shuffle, with no sort. Equivalent to numbering rows by a descending
+    A max over a struct led by the order columns, combined map-side, so a hot
+    key is reduced in every task before the shuffle. Equivalent to numbering rows by a descending
     window and keeping the first. Returns the key and `columns`.
     """
     key = [key] if isinstance(key, str) else list(key)
@@ -45,7 +44,7 @@ def deduplicate(df: DataFrame, key: str, order_by: list[Column] | None = None,
     """One row per key with `dedup` = 1, sorted by key.
 
     With `order_by`, the kept row is the greatest by that order, computed as
-    a max over a struct: a hash aggregate that combines map-side, so a key
+    a max over a struct that combines map-side, so a key
     with many copies never lands whole in one sort. Without an order any
     copy will do, and the first seen is kept.
     """
