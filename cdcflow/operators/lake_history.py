@@ -150,3 +150,20 @@ def copy_conflicts(files: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
                  F.min("lo").alias("first_version"), F.max("hi").alias("last_version"))
             .where(F.col("distinct_rows") > 1))
+
+
+def lake_freshness(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per route, its newest complete version and how far that lags the newest captured change.
+
+    `changes` are decoded messages; those without a fault count for the route
+    of their identifying image. A version number is its commit time, written
+    as yyyyMMddHHmmss; one that is no such time gives null.
+    """
+    stored = files.where(F.col("complete")).groupBy("routeid").agg(F.max("version").alias("version"))
+    captured = (changes.where(F.col("reason") == "ok").groupBy(F.col("image.routeId").alias("routeid"))
+                .agg(F.timestamp_millis(F.max("source_ts_ms")).alias("newest_change")))
+    commit = F.when(F.length(F.col("version").cast("string")) == 14,
+                    F.try_to_timestamp(F.col("version").cast("string"), F.lit("yyyyMMddHHmmss")))
+    lag = (F.unix_micros("newest_change") - F.unix_micros("commit_time")) / F.lit(1_000_000.0)
+    return (stored.join(captured, "routeid", "full_outer").withColumn("commit_time", commit)
+            .select("routeid", "version", "commit_time", "newest_change", lag.alias("lag_seconds")))

@@ -294,3 +294,18 @@ SELECT record_id,
             WHEN routes > 1 THEN 'extra_route' WHEN prow IS DISTINCT FROM mrow THEN 'values_differ' END AS kind
 FROM pm WHERE kind IS NOT NULL
 """
+
+LAKE_FRESHNESS_SQL = f"""
+WITH {MESSAGES},
+stored AS (SELECT routeid, max(version) AS version FROM lake_files WHERE complete GROUP BY 1),
+captured AS (
+  SELECT {_img('routeId', 'INT')} AS routeid, max(CAST(js->>'$.payload.source.ts_ms' AS BIGINT)) AS ms
+  FROM cls WHERE reason = 'ok' GROUP BY 1),
+both_sides AS (
+  SELECT coalesce(s.routeid, c.routeid) AS routeid, version, ms,
+         try_strptime(CAST(version AS VARCHAR), '%Y%m%d%H%M%S') AS commit_time
+  FROM stored s FULL JOIN captured c ON s.routeid = c.routeid)
+SELECT routeid, version, commit_time, make_timestamp(ms * 1000) AS newest_change,
+       (ms * 1000 - epoch_us(commit_time)) / 1e6 AS lag_seconds
+FROM both_sides
+"""

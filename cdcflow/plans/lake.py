@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cdcflow import schemas
 from cdcflow.operators import lake_history
+from cdcflow.operators.decode import decode_changes
 from cdcflow.operators.dedup import deduplicate
 from cdcflow.session import read_table
 
@@ -67,3 +68,8 @@ def write_amplification(spark: SparkSession, folder: str) -> DataFrame:
 def serving_copy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose stored copies disagree, so an unordered dedup may serve a stale one."""
     return lake_history.copy_conflicts(files(spark, folder))
+
+
+def lake_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each route's newest complete version lags the newest captured change."""
+    return lake_history.lake_freshness(files(spark, folder), decode_changes(read_table(spark, folder, "change_events")))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.operators import graph, sketches, trajectories
+from cdcflow.operators import graph, sketches, stops, trajectories
 from cdcflow.plans.reports import reports
+from cdcflow.session import read_table
 
 
 def gps_glitches(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,5 +82,25 @@ def stratified_sample_by_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Inferred stops per route: clusters of positions where vehicles stood still."""
-    from cdcflow.operators.stops import infer_stops
-    return infer_stops(reports(spark, folder))
+    return stops.infer_stops(reports(spark, folder))
+
+
+def track_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of whole trips, polled often enough to see every stop."""
+    return read_table(spark, folder, "track_reports")
+
+
+def vehicle_stop_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and the time vehicles spend at each inferred stop, per hour."""
+    return stops.stop_dwell(track_reports(spark, folder))
+
+
+def stop_register_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which known stops are confirmed by inferred ones, and which the register lacks."""
+    return stops.check_register(track_reports(spark, folder), read_table(spark, folder, "route_stops"))
+
+
+def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each planned call at a stop with the vehicle's actual arrival and delay."""
+    return stops.schedule_adherence(read_table(spark, folder, "stop_calls"), read_table(spark, folder, "route_stops"),
+                                    track_reports(spark, folder))

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["change_events", "offset_log", "vehicle_reports", "feed_responses", "lake_files", "schema_samples"]
+TABLES = ["change_events", "offset_log", "vehicle_reports", "feed_responses", "lake_files", "schema_samples",
+          "track_reports", "stop_calls", "route_stops", "fleet_changes"]
 
 
 def _norm(v):

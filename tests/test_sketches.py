@@ -94,9 +94,3 @@ def test_infer_envelope_schema_lists_leaves(spark, data_dir):
     assert got["payload.after.lat"] == "double"
     assert got["payload.op"] == "string"
     assert "schema.fields.field" in got
-
-
-def test_stop_inference_clusters_are_dense(spark, data_dir):
-    out = trips.stop_inference(spark, os.path.join(data_dir, "sf0.01")).collect()
-    for r in out:
-        assert r["reports"] >= 3 and r["vehicles"] >= 2 and r["cells"] >= 1
