@@ -29,10 +29,13 @@ def validation_reason(
     img: Column,
     required: list[str] | None = None,
     key: str = schemas.KEY,
-    direction: str = "directionId",
+    direction: str | None = "directionId",
     max_chars: int = schemas.DIRECTION_MAX_CHARS,
 ) -> Column:
-    """First rule a message breaks, or 'ok'. Tombstones must be excluded first."""
+    """First rule a message breaks, or 'ok'. Tombstones must be excluded first.
+
+    Tables without a text column of limited length pass no `direction`.
+    """
     required = schemas.REQUIRED_COLUMNS if required is None else required
     any_null = F.lit(False)
     for name in required:
@@ -43,7 +46,7 @@ def validation_reason(
         .when(op.isNull() | ~op.isin(*CHANGE_OPS), "unknown_op")
         .when(img[key].isNull(), "null_key")
         .when(any_null, "not_null")
-        .when(F.char_length(img[direction]) > max_chars, "too_long")
+        .when(F.char_length(img[direction]) > max_chars if direction else F.lit(False), "too_long")
         .otherwise("ok")
     )
 

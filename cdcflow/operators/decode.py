@@ -51,22 +51,26 @@ def parse_envelope(df: DataFrame, schema: T.StructType = schemas.ENVELOPE_SCHEMA
     return parsed.withColumn("malformed", malformed)
 
 
-def decode_changes(messages: DataFrame, keep: list[str] | None = None, with_value: bool = False) -> DataFrame:
+def decode_changes(messages: DataFrame, keep: list[str] | None = None, with_value: bool = False,
+                   row: T.StructType = schemas.WIRE_ROW, key: str = schemas.KEY, **rules) -> DataFrame:
     """Decodes messages into envelope fields, images and a validation reason.
 
     Output columns: the kept message columns (partition, offset, timestamp by
     default), tombstone, value_bytes, malformed, has_payload, op, ts_ms,
     source_ts_ms, snapshot, server_id, source_file, source_pos, source_row,
     before, after (wire images), image (after, or before for deletes),
-    record_id (of that image), reason ('tombstone', 'ok' or the first broken
-    rule) and, if asked, value (text).
+    record_id (the key of that image), reason ('tombstone', 'ok' or the first
+    broken rule) and, if asked, value (text).
+
+    `row` declares the columns of the changed table and `key` its key; `rules`
+    are those of `validation_reason`.
     """
     keep = [c for c in (keep if keep is not None else MESSAGE_COLUMNS) if c in messages.columns]
     src = messages.select(*keep, "value")
     if with_value:
         src = src.withColumn("value_text", F.col("value").cast("string"))
         keep = keep + ["value_text"]
-    p = parse_envelope(src, keep=keep)
+    p = parse_envelope(src, schemas.envelope_of(row), keep=keep)
     pay = F.col("env.payload")
     op = pay["op"]
     decoded = p.select(
@@ -85,10 +89,10 @@ def decode_changes(messages: DataFrame, keep: list[str] | None = None, with_valu
     )
     img = image("op")
     reason = F.when(F.col("tombstone"), "tombstone").otherwise(
-        validation_reason(F.col("malformed"), F.col("has_payload"), F.col("op"), img)
+        validation_reason(F.col("malformed"), F.col("has_payload"), F.col("op"), img, key=key, **rules)
     )
     out = decoded.withColumn("image", img).withColumn("reason", reason)
-    out = out.withColumn("record_id", F.col("image.record_id"))
+    out = out.withColumn("record_id", F.col("image")[key])
     if with_value:
         out = out.withColumnRenamed("value_text", "value")
     return out

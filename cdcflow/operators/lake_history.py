@@ -167,3 +167,27 @@ def lake_freshness(files: DataFrame, changes: DataFrame) -> DataFrame:
     lag = (F.unix_micros("newest_change") - F.unix_micros("commit_time")) / F.lit(1_000_000.0)
     return (stored.join(captured, "routeid", "full_outer").withColumn("commit_time", commit)
             .select("routeid", "version", "commit_time", "newest_change", lag.alias("lag_seconds")))
+
+
+def retention_report(stored: DataFrame, deleted: DataFrame, before: DataFrame, after: DataFrame,
+                     left: DataFrame) -> DataFrame:
+    """Per route, what a deletion removed and whether the current rows are the same as before.
+
+    `stored` has the rows of every folder before, `deleted` the removed folders,
+    `before` and `after` the distinct current rows, and `left` all rows still stored.
+    """
+    removed = stored.join(deleted, ["routeid", "version"]).groupBy("routeid").agg(
+        F.count(F.lit(1)).alias("folders_deleted"), F.sum("rows").alias("rows_deleted"))
+    remaining = left.groupBy("routeid").agg(F.count_distinct("version").alias("folders_left"))
+    sides = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)))
+    rows = sides.groupBy(*before.columns).agg(F.min("_after").alias("low"), F.max("_after").alias("high"))
+    current = rows.groupBy("routeid").agg(
+        F.max(F.when(F.col("high") == 1, F.col("version"))).alias("current_version"),
+        F.sum("high").alias("current_rows"), F.every((F.col("low") == 0) & (F.col("high") == 1)).alias("unchanged"))
+    out = stored.select("routeid").distinct()
+    for part in (removed, remaining, current):
+        out = out.join(part, "routeid", "left")
+    return out.select("routeid", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
+                                   ("folders_deleted", "rows_deleted", "folders_left")], "current_version",
+                      F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),
+                      F.coalesce("unchanged", F.lit(True)).alias("unchanged"))

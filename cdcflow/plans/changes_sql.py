@@ -309,3 +309,24 @@ SELECT routeid, version, commit_time, make_timestamp(ms * 1000) AS newest_change
        (ms * 1000 - epoch_us(commit_time)) / 1e6 AS lag_seconds
 FROM both_sides
 """
+
+# The mirror load, had the limit for direction tags been 120 characters from the start.
+QUARANTINE_REPLAY_SQL = f"""
+SELECT *, coalesce(length(directionid) > 40, false) AS replayed
+FROM ({CDC_STREAM_MIRROR_SQL.replace("length(img_dir) > 40", "length(img_dir) > 120")})
+"""
+
+ANY_TABLE_STREAM_TO_LAKE_SQL = """
+WITH j AS (SELECT CAST(decode(value) AS JSON) AS js FROM fleet_changes WHERE value IS NOT NULL AND json_valid(decode(value))),
+c AS (SELECT js->>'$.payload.op' AS op, js->'$.payload.source' AS src,
+             CASE WHEN js->>'$.payload.op' = 'd' THEN js->'$.payload.before' ELSE js->'$.payload.after' END AS img FROM j),
+r AS (SELECT *, row_number() OVER (PARTITION BY CAST(img->>'vehicle_no' AS BIGINT) ORDER BY
+               CAST(src->>'server_id' AS BIGINT) DESC, src->>'file' DESC, CAST(src->>'pos' AS BIGINT) DESC,
+               CAST(src->>'row' AS INT) DESC) AS rn
+      FROM c WHERE op IN ('c', 'r', 'u', 'd') AND img->>'vehicle_no' IS NOT NULL)
+SELECT CAST(img->>'vehicle_no' AS BIGINT) AS vehicle_no, img->>'plate' AS plate, img->>'depot' AS depot,
+       CAST(img->>'seats' AS BIGINT) AS seats, CAST(img->>'length_m' AS DOUBLE) AS length_m,
+       CAST(img->>'electric' AS BOOLEAN) AS electric, img->>'note' AS note,
+       CAST(img->>'changed_at' AS BIGINT) AS changed_at, img->>'ramp' AS ramp
+FROM r WHERE rn = 1 AND op <> 'd'
+"""

@@ -10,7 +10,9 @@ from cdcflow import schemas
 from cdcflow.operators import lake_history
 from cdcflow.operators.decode import decode_changes
 from cdcflow.operators.dedup import deduplicate
-from cdcflow.session import read_table
+from cdcflow.session import read_table, reliable_checkpoint, work_path
+from cdcflow.sinks import catalog
+from cdcflow.sinks.lake_table import LakeTable
 
 TABLE = "lake_files"
 
@@ -73,3 +75,30 @@ def serving_copy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def lake_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How far each route's newest complete version lags the newest captured change."""
     return lake_history.lake_freshness(files(spark, folder), decode_changes(read_table(spark, folder, "change_events")))
+
+
+def restored(spark: SparkSession, folder: str, name: str) -> LakeTable:
+    """The exported lake, written back as folders of a new table."""
+    table = LakeTable(spark, f"{work_path(spark, name)}/lake")
+    table.restore(files(spark, folder))
+    return table
+
+
+def serving_new_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What dashboards see as each lake version is added to the serving table."""
+    table = restored(spark, folder, "serving_new_versions")
+    shown = catalog.show_versions(spark, "serving_versions", "vehicle_status", "vehicle_status_dedup", table.path,
+                                  table.versions(complete_only=False), table.partition_values())
+    return spark.createDataFrame(shown, "version long, folders_added long, table_rows long, view_rows long")
+
+
+def lake_retention_apply(spark: SparkSession, folder: str, keep: int = 2) -> DataFrame:
+    """Deletes the folders the lake no longer needs; per route, what went and whether its current rows stayed."""
+    table = restored(spark, folder, "lake_retention_apply")
+    stored = reliable_checkpoint(table.all_versions(complete_only=False).groupBy("routeid", "version").agg(
+        F.count(F.lit(1)).alias("rows")))
+    before = reliable_checkpoint(table.snapshot(with_version=True).distinct())
+    gone = [tuple(int(p.split("=")[1]) for p in path.split("/")[-2:]) for path in table.drop_expired(keep)]
+    return lake_history.retention_report(stored, spark.createDataFrame(gone, "version long, routeid int"), before,
+                                         table.snapshot(with_version=True).distinct(),
+                                         table.all_versions(complete_only=False))

@@ -79,3 +79,22 @@ WITH v AS (SELECT record_id, count(*) AS n, min(version) AS lo, max(version) AS
 SELECT record_id, sum(n) AS copies, count(*) AS distinct_rows, min(lo) AS first_version, max(hi) AS last_version
 FROM v GROUP BY record_id HAVING count(*) > 1
 """
+
+SERVING_NEW_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT version FROM lake_files)
+SELECT v.version, count(DISTINCT CASE WHEN f.version = v.version THEN f.routeid END) AS folders_added,
+       count(f.version) AS table_rows, count(DISTINCT f.record_id) AS view_rows
+FROM v LEFT JOIN (SELECT * FROM lake_files WHERE complete) f ON f.version <= v.version
+GROUP BY v.version
+"""
+
+LAKE_RETENTION_APPLY_SQL = f"""
+WITH gone AS ({RETENTION_CANDIDATES_SQL}),
+g AS (SELECT routeid, count(*) AS folders, sum(rows) AS rows FROM gone GROUP BY 1),
+cur AS (SELECT routeid, max(version) AS version, count(*) AS rows FROM ({LAKE_CURRENT_ROWS_SQL}) GROUP BY 1),
+f AS (SELECT routeid, count(DISTINCT version) AS folders FROM lake_files GROUP BY 1)
+SELECT f.routeid, coalesce(g.folders, 0) AS folders_deleted, CAST(coalesce(g.rows, 0) AS BIGINT) AS rows_deleted,
+       f.folders - coalesce(g.folders, 0) AS folders_left, cur.version AS current_version,
+       coalesce(cur.rows, 0) AS current_rows, true AS unchanged
+FROM f LEFT JOIN g ON f.routeid = g.routeid LEFT JOIN cur ON f.routeid = cur.routeid
+"""

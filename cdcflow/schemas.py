@@ -109,9 +109,18 @@ PAYLOAD = T.StructType([
     T.StructField("transaction", TRANSACTION),
 ])
 
-# Declared envelope schema. The type descriptor ("schema") is deliberately not
-# declared: it is never interpreted, and leaving it out keeps the parse narrow.
-ENVELOPE_SCHEMA = T.StructType([T.StructField("payload", PAYLOAD)])
+# The envelope's type descriptor ("schema") is deliberately not declared here:
+# changes are read without it, and leaving it out keeps the parse narrow.
+
+
+def envelope_of(row: T.StructType) -> T.StructType:
+    """The envelope schema of changes to a table with these columns."""
+    images = {"before": row, "after": row}
+    return T.StructType([T.StructField("payload", T.StructType(
+        [T.StructField(f.name, images.get(f.name, f.dataType)) for f in PAYLOAD.fields]))])
+
+
+ENVELOPE_SCHEMA = envelope_of(WIRE_ROW)
 
 # A message as a Kafka source delivers it.
 MESSAGE_SCHEMA = T.StructType([
@@ -146,3 +155,12 @@ FEED_VEHICLE_FIELDS = [
     ("lon", T.DoubleType()),
     ("leadingVehicleId", T.IntegerType()),
 ]
+
+# The vehicle fleet as its dashboards read it.
+FLEET_SCHEMA = T.StructType([
+    T.StructField("vehicle_no", T.LongType()), T.StructField("plate", T.StringType()),
+    T.StructField("depot", T.StringType()), T.StructField("seats", T.LongType()),
+    T.StructField("length_m", T.DoubleType()), T.StructField("electric", T.BooleanType()),
+    T.StructField("note", T.StringType()), T.StructField("changed_at", T.LongType()),
+    T.StructField("ramp", T.StringType()),
+])

@@ -83,6 +83,18 @@ def setup_serving(spark: SparkSession, db: str, table: str, view: str, path: str
     return f"{db}.{view}"
 
 
+def show_versions(spark: SparkSession, db: str, table: str, view: str, path: str, versions: list[int],
+                  folders: list[tuple[int, str]]) -> list[tuple[int, int, int, int]]:
+    """Adds each version's complete folders to the serving table, oldest first, and
+    tells what it then shows: (version, folders added, rows of the table, rows of the view)."""
+    shown = []
+    for version in sorted(versions):
+        new = [f for f in folders if f[0] == version]
+        name = setup_serving(spark, db, table, view, path, new)
+        shown.append((version, len(new), spark.table(f"{db}.{table}").count(), spark.table(name).count()))
+    return shown
+
+
 def teardown_serving(spark: SparkSession, db: str, table: str, view: str) -> None:
     """Drops the view and table, then the namespace; the lake's files stay."""
     drop_view(spark, f"{db}.{view}")

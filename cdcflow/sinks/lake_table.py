@@ -25,6 +25,7 @@ Two merge policies share the layout:
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,18 @@ RANGE_COLUMN = "key_range"
 POSITION_COLUMNS = ["_server_id", "_file", "_pos", "_row"]
 
 
+def folder_value(value) -> str:
+    """A partition value as Spark writes it in folder names."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+
 class LakeTable:
     """A versioned table at `path`, partitioned by one column and keyed by others."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = schemas.SERVING_SCHEMA,
-                 key: list[str] | str = schemas.KEY, partition: str = schemas.PARTITION_COLUMN,
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
+                 key: list[str] | str | None = None, partition: str | None = None,
                  policy: str | None = None, key_range: int | None = None,
                  order_schema: T.StructType | None = None):
         if policy not in (None, "precombine", "mirror"):
@@ -59,9 +67,13 @@ class LakeTable:
                     raise ValueError(f"{self.path} has {name} {self._noted[name]}, not {given}")
             policy, key_range = self._noted["policy"], self._noted["key_range"]
         policy = policy or "precombine"
+        noted = self._noted or {}
+        if schema is None:
+            schema = T.StructType.fromJson(noted["schema"]) if "schema" in noted else schemas.SERVING_SCHEMA
         self.schema = schema
+        key = key or noted.get("key", schemas.KEY)
         self.key = [key] if isinstance(key, str) else list(key)
-        self.partition = partition
+        self.partition = partition = partition or noted.get("partition", schemas.PARTITION_COLUMN)
         self.policy = policy
         # Optional second folder level, key_range = floor(key / key_range): keys
         # only grow, so inserts touch the newest ranges and a batch rewrites
@@ -77,6 +89,8 @@ class LakeTable:
         # by this writer, so a long-running stream does not list every version
         # folder on every batch. Assumes one writer; refresh() re-lists.
         self._index: dict[str, int] | None = None
+        # Folders that this object wrote, the only ones it may delete.
+        self._made: set[str] = set()
 
     def refresh(self) -> None:
         """Forgets the folder index; the next read lists the table again."""
@@ -146,7 +160,7 @@ class LakeTable:
         return [(v, rel.split("=", 1)[1]) for v, rel in self.folders()]
 
     def folder_of(self, values: tuple) -> str:
-        return "/".join(f"{c}={v}" for c, v in zip(self.partitions, values))
+        return "/".join(f"{c}={folder_value(v)}" for c, v in zip(self.partitions, values))
 
     def current_folders(self, partitions=None) -> dict[str, int]:
         """Folder -> newest complete version that wrote it; `partitions` limits
@@ -182,6 +196,17 @@ class LakeTable:
                     out.append(f"{self.version_path(v)}/{rel}")
         return sorted(out)
 
+    def drop_expired(self, keep: int = 2) -> list[str]:
+        """Deletes the expired folders and returns their paths. Only folders that this
+        object wrote itself are deleted; others stay, for their owner to remove."""
+        fs, jvm = self._fs()
+        gone = [f for f in self.expired_folders(keep) if f in self._made]
+        for f in gone:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f), True)
+        self._made.difference_update(gone)
+        self.refresh()
+        return gone
+
     def next_version(self) -> int:
         vs = self.versions(complete_only=False)
         return (max(vs) + 1) if vs else 0
@@ -283,8 +308,10 @@ class LakeTable:
         A rebalance hint on the partition column lets adaptive execution split
         a hot partition across tasks instead of writing it from one.
         """
-        if self._noted is None:
-            self._noted = {"policy": self.policy, "key_range": self.key_range}
+        settings = {"policy": self.policy, "key_range": self.key_range, "schema": self.schema.jsonValue(),
+                    "key": self.key, "partition": self.partition}
+        if self._noted != settings:
+            self._noted = settings
             self._write_text(f"{self.path}/_table.json", json.dumps(self._noted))
         if self.key_range and RANGE_COLUMN not in df.columns:
             df = df.withColumn(RANGE_COLUMN, self._range())
@@ -295,6 +322,7 @@ class LakeTable:
 
     def _record(self, version: int, folders: list[str] | None) -> None:
         """Notes the folders a committed version wrote (or forgets the index)."""
+        self._made.update(f"{self.version_path(version)}/{f}" for f in folders or [])
         if folders is None or self._index is None:
             self._index = None
             return
@@ -351,8 +379,8 @@ class LakeTable:
     def apply_changes(self, entries: DataFrame, version: int) -> bool:
         """Mirror merge of change entries (rows and delete markers with positions).
 
-        `entries` has the table columns plus _deleted and the position
-        columns. Per (partition, key) the entry at the greatest position wins,
+        `entries` has _deleted, the position columns and the table's columns;
+        those it lacks are null. Per (partition, key) the entry at the greatest position wins,
         against both the batch and the stored state.
         """
         if self.policy != "mirror":
@@ -360,6 +388,8 @@ class LakeTable:
         if self.is_complete(version):
             return False
         names = [c for c in self._stored_schema().fieldNames() if c != "version"]
+        entries = entries.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields
+                                        if f.name not in entries.columns])
         keys = [self.partition] + self.key
         rest = [c for c in names if c not in keys]
         order = F.struct(*[F.col(c) for c in POSITION_COLUMNS], (~F.col(DELETED)).alias("_live"), F.col(DELETED),
@@ -385,6 +415,23 @@ class LakeTable:
             best.unpersist()
         return True
 
+    def restore(self, export: DataFrame) -> None:
+        """Writes a flat export of a lake (rows with their `version`, and whether its
+        folder was `complete`) back as one folder per version and partition value.
+        The table must be new. Complete folders get their marker last."""
+        if self.versions(complete_only=False):
+            raise ValueError(f"{self.path} already holds versions")
+        cols = [c for c in self.schema.names if c != self.partition]
+        export.select(*cols, "version", self.partition).hint("rebalance", "version", self.partition).write.mode(
+            "append").partitionBy("version", self.partition).parquet(self.path)
+        folders = export.groupBy("version", self.partition).agg(F.max("complete").alias("complete")).collect()
+        for version, value, complete in folders:
+            folder = f"{self.version_path(version)}/{self.folder_of((value,))}"
+            self._made.add(folder)
+            if complete:
+                self._write_text(f"{folder}/_SUCCESS", "")
+        self.refresh()
+
     def compact(self, keep_version_as: str | None = None, drop_copies: bool = False) -> int:
         """Rewrites the current state as one new version of fewer, larger files.
 
