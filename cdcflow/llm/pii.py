@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm import spans
+from cdcflow.llm.ranking import join_rows
 from cdcflow.session import reliable_checkpoint
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -96,6 +97,6 @@ def mask_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -
     marked = df.withColumn("_print", F.xxhash64(text))
     found = find_personal_data(marked.select(key, "_print", text), text, [key, "_print"])
     found = found.select(key, "_print", F.concat("found", "added").alias("_spans")).where(F.size("_spans") > 0)
-    masked = marked.join(found.dropDuplicates([key, "_print"]), [key, "_print"], "left")
+    masked = join_rows(marked, found.dropDuplicates([key, "_print"]), [key, "_print"], "left")
     return masked.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(
         spans.mask(F.col(text), F.col("_spans"), KINDS))).select(*df.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,13 @@ from cdcflow.session import reliable_checkpoint
 ROW_BITS = 33
 
 
+def join_rows(df: DataFrame, found: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Joins what was found for some rows back to them; a null in `on` equals a null. Keeps one copy of `on`."""
+    right = found.withColumnsRenamed({c: f"_of_{c}" for c in on})
+    same = reduce(and_, [df[c].eqNullSafe(right[f"_of_{c}"]) for c in on])
+    return df.join(right, same, how).drop(*[f"_of_{c}" for c in on])
+
+
 def add_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Adds each row's position, from 0, in the total order of the columns `order`.
 

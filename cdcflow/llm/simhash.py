@@ -12,12 +12,13 @@ is compared in full. Copies collapse to one fingerprint first, and each index
 key reports only how its members connect, not every pair.
 
 Null, empty and blank texts have fingerprint zero and link like any others.
-Repeated rows fall into one group.
+Repeated rows fall into one group, and rows that share a key in it count as one
+document. Null keys come after all others: a group has one only if it has no other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
@@ -26,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdcflow.llm.ranking import join_rows
 from cdcflow.operators.graph import connected_components
 from cdcflow.session import reliable_checkpoint
 
@@ -146,21 +148,23 @@ def contract(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
-                    max_bits: int = 4) -> DataFrame:
-    """One row per document: its key, fingerprint and `component_id`, the
-    smallest key among the documents that links connect it to."""
-    prints = reliable_checkpoint(add_fingerprint(df.select(key, text), text, shingle).drop(text))
+                    max_bits: int = 4, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document: its key, the columns to `keep`, its fingerprint and
+    `component_id`, the smallest key among the documents that links connect it to."""
+    prints = reliable_checkpoint(add_fingerprint(df.select(key, *keep, text), text, shingle).drop(text))
     distinct = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
     few = contract(contract(reliable_checkpoint(links(distinct, max_bits))))
     groups = connected_components(few).withColumnRenamed("vertex", "fingerprint")
     smallest = (distinct.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("group_first")))
     first = (distinct.join(groups.join(smallest, "component"), "fingerprint", "left")
              .select("fingerprint", F.coalesce("group_first", "first").alias("component_id")))
-    return prints.join(first, "fingerprint").select(key, "fingerprint", "component_id")
+    return prints.join(first, "fingerprint").select(key, *keep, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                          max_bits: int = 4) -> DataFrame:
     """The documents without near-duplicates: of each group, the one with the smallest key stays."""
-    groups = near_duplicates(df, key, text, shingle, max_bits)
-    return df.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti")
+    marked = df.withColumn("_print", F.xxhash64(text))  # tells apart rows that share a key
+    groups = near_duplicates(marked, key, text, shingle, max_bits, ["_print"])
+    others = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(key, "_print")
+    return join_rows(marked, others, [key, "_print"], "left_anti").drop("_print")

@@ -102,6 +102,13 @@ def test_mixed_documents_repeat_as_planned(documents):
     assert Counter(r.doc_id for r in mixed.collect()) == copies and mixed.columns == documents.columns
 
 
+def test_mix_takes_rows_without_a_key_of_their_own(spark):
+    rows = [(None, f"{i} words", "a") for i in range(40)] + [(7, f"{i} more words", "a") for i in range(40)]
+    rows += [(8, "the same", "a")] * 10
+    mixed = Counter(map(tuple, mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1]).collect()))
+    assert 125 <= mixed.total() <= 145 and set(mixed) == set(rows) and all(n <= 2 for r, n in mixed.items() if r[0] != 8)
+
+
 def test_shards_match_the_mixture(documents):
     rows = sharding.assign_shards(documents.select("doc_id", "source"), 16).collect()
     sizes = Counter(r.shard for r in rows)

@@ -84,6 +84,12 @@ def test_near_duplicates_equal_all_pairs(spark, bits):
     assert {r.doc_id for r in kept} == set(plain_groups(prints, bits).values())
 
 
+def test_near_duplicates_without_a_key_of_their_own(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (2, "something else"), (None, "a b c d e"), (None, "third text"), (None, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert set(map(tuple, kept)) == {rows[0], rows[2], rows[4], rows[5]} and len(kept) == 4
+
+
 def test_links_connect_a_large_group(spark):
     flips = [0] + [1 << a | 1 << b for a in range(64) for b in range(a)]
     signed = [x - (1 << 64) if x >> 63 else x for x in flips]
@@ -120,6 +126,8 @@ def test_masking_leaves_other_text_alone(spark):
     assert [r.text for r in rows][:2] == ["write to [EMAIL] or [EMAIL]!", "nothing here"]
     assert not re.search("[0-9]", rows[2].text) and rows[2].text[-2:] == " y"
     assert [r.text for r in rows][3:] == [None, "", "write to [EMAIL] or [EMAIL]!"]
+    unnamed = pii.mask_personal_data(frame(spark, texts[:1]).withColumn("doc_id", F.lit(None).cast("long")))
+    assert unnamed.first().text == "write to [EMAIL] or [EMAIL]!"
 
 
 def test_secrets_by_owner(spark):
