@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 BUCKET_BITS = 18
 # Texts are cut into n-grams in slices of about this many bytes, to bound memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # Marks around each text, so that the first and last words have neighbours too.
 START, END = b"\x02  ", b" \x03\n"
 MIX, PAIR, REPEATED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
