@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcflow.session import reliable_checkpoint
+from cdcflow.session import reliable_checkpoint, work_path
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 ROW_BITS = 33
@@ -21,6 +21,17 @@ def join_rows(df: DataFrame, found: DataFrame, on: list[str], how: str = "inner"
     return df.join(right, same, how).drop(*[f"_of_{c}" for c in on])
 
 
+def number_rows(df: DataFrame, name: str = "_row") -> DataFrame:
+    """Adds a unique number to each row.
+
+    The rows are written under the work folder, so that a row keeps its number
+    at every use, and whoever needs few columns reads only those.
+    """
+    path = work_path(df.sparkSession, "numbered")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def add_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Adds each row's position, from 0, in the total order of the columns `order`.
 

@@ -12,8 +12,8 @@ is compared in full. Copies collapse to one fingerprint first, and each index
 key reports only how its members connect, not every pair.
 
 Null, empty and blank texts have fingerprint zero and link like any others.
-Repeated rows fall into one group, and rows that share a key in it count as one
-document. Null keys come after all others: a group has one only if it has no other.
+Repeated rows fall into one group, and so do copies that share a key or have none.
+Null keys come after all others: a group is named by one only if it has no other.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.llm.ranking import join_rows
+from cdcflow.llm.ranking import number_rows
 from cdcflow.operators.graph import connected_components
 from cdcflow.session import reliable_checkpoint
 
@@ -147,24 +147,30 @@ def contract(links: DataFrame) -> DataFrame:
             .distinct())
 
 
-def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
-                    max_bits: int = 4, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per document: its key, the columns to `keep`, its fingerprint and
-    `component_id`, the smallest key among the documents that links connect it to."""
+def _grouped(df: DataFrame, key: str, text: str, shingle: int, max_bits: int, keep: Sequence[str]) -> DataFrame:
+    """`near_duplicates` with one more column, `_group`, which no two groups share."""
     prints = reliable_checkpoint(add_fingerprint(df.select(key, *keep, text), text, shingle).drop(text))
     distinct = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
     few = contract(contract(reliable_checkpoint(links(distinct, max_bits))))
     groups = connected_components(few).withColumnRenamed("vertex", "fingerprint")
     smallest = (distinct.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("group_first")))
     first = (distinct.join(groups.join(smallest, "component"), "fingerprint", "left")
-             .select("fingerprint", F.coalesce("group_first", "first").alias("component_id")))
-    return prints.join(first, "fingerprint").select(key, *keep, "fingerprint", "component_id")
+             .select("fingerprint", F.coalesce("group_first", "first").alias("component_id"),
+                     F.coalesce("component", "fingerprint").alias("_group")))
+    return prints.join(first, "fingerprint").select(key, *keep, "fingerprint", "component_id", "_group")
+
+
+def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
+                    max_bits: int = 4, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document: its key, the columns to `keep`, its fingerprint and
+    `component_id`, the smallest key among the documents that links connect it to."""
+    return _grouped(df, key, text, shingle, max_bits, keep).drop("_group")
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                          max_bits: int = 4) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the smallest key stays."""
-    marked = df.withColumn("_print", F.xxhash64(text))  # tells apart rows that share a key
-    groups = near_duplicates(marked, key, text, shingle, max_bits, ["_print"])
-    others = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(key, "_print")
-    return join_rows(marked, others, [key, "_print"], "left_anti").drop("_print")
+    """The documents without near-duplicates: exactly one row of each group stays, one with the smallest key."""
+    rows = number_rows(df)
+    groups = _grouped(rows, key, text, shingle, max_bits, ["_row"])
+    first = groups.groupBy("_group").agg(F.min(F.struct(F.col(key).isNull(), key, "_row")).alias("_first"))
+    return rows.join(first.select("_first._row"), "_row", "left_semi").select(*df.columns)

@@ -90,6 +90,12 @@ def test_near_duplicates_without_a_key_of_their_own(spark):
     assert set(map(tuple, kept)) == {rows[0], rows[2], rows[4], rows[5]} and len(kept) == 4
 
 
+def test_one_of_fully_repeated_rows_stays(spark):
+    rows = [(1, "a b c d e")] * 3 + [(None, "some other text")] * 3 + [(2, "third text")] * 2 + [(2, "a b c d e")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d e"), (2, "third text"), (None, "some other text")]
+
+
 def test_links_connect_a_large_group(spark):
     flips = [0] + [1 << a | 1 << b for a in range(64) for b in range(a)]
     signed = [x - (1 << 64) if x >> 63 else x for x in flips]
