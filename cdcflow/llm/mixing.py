@@ -7,16 +7,18 @@ whole number that the sum crosses at it, so a source's share of copies is exact
 to within one, and its words are off by no more than its largest document.
 
 Null texts have size 0. Documents without a source form a source of their own.
-Repeated rows are rows like any others; in the mix, those that share both key
-and text are all taken equally often. The same seed gives the same mix.
+Repeated rows are rows like any others, and each is taken as often as its own
+place in the row says. The same seed gives the same mix.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcflow.llm.ranking import add_position, join_rows
+from cdcflow.llm.ranking import add_position, number_rows
 
 
 def word_count(text: Column) -> Column:
@@ -47,10 +49,10 @@ def source_targets(sources: DataFrame, weights: list[float], share: float, most:
 
 
 def plan_mix(df: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, key: str = "doc_id",
-             text: str = "text", source: str = "source", seed: int = 1) -> DataFrame:
-    """One row per document: key, source, size, source_size, target, `copies` (how often the mix takes it)
-    and `print`, a hash of its text."""
-    sized = df.select(F.col(key), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+             text: str = "text", source: str = "source", seed: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document: key, source, size, source_size, target, `copies` (how often the mix takes it),
+    `print`, a hash of its text, and the columns to `keep`."""
+    sized = df.select(F.col(key), *keep, F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
                       F.xxhash64(text).alias("print"))
     sized = sized.withColumn("_shuffle", F.xxhash64(F.col(key), F.lit(seed)))
     # Nulls sort first here, which only has to keep a source's documents together.
@@ -64,13 +66,13 @@ def plan_mix(df: DataFrame, weights: list[float], share: float = 1.5, most: floa
     rank = F.col("position") - F.col("_first")
     crossed = (F.floor((rank + 1) * F.col("_rate") + F.col("_offset")) - F.floor(rank * F.col("_rate") + F.col("_offset")))
     return placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        key, "source", "size", "source_size", "target", F.least(crossed, F.ceil("_rate")).cast("int").alias("copies"), "print")
+        key, "source", "size", "source_size", "target", F.least(crossed, F.ceil("_rate")).cast("int").alias("copies"), "print", *keep)
 
 
 def mix(df: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, key: str = "doc_id",
         text: str = "text", source: str = "source", seed: int = 1) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
-    plan = plan_mix(df, weights, share, most, key, text, source, seed)
-    taken = plan.groupBy(key, F.col("print").alias("_print")).agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
-    rows = join_rows(df.withColumn("_print", F.xxhash64(text)), taken.where(F.col("_copies") > 0), [key, "_print"])
-    return rows.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*df.columns)
+    rows = number_rows(df)
+    plan = plan_mix(rows, weights, share, most, key, text, source, seed, ["_row_id"])
+    taken = rows.join(plan.where(F.col("copies") > 0).select("_row_id", F.col("copies").alias("_copies")), "_row_id")
+    return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*df.columns)

@@ -21,7 +21,7 @@ def join_rows(df: DataFrame, found: DataFrame, on: list[str], how: str = "inner"
     return df.join(right, same, how).drop(*[f"_of_{c}" for c in on])
 
 
-def number_rows(df: DataFrame, name: str = "_row") -> DataFrame:
+def number_rows(df: DataFrame, name: str = "_row_id") -> DataFrame:
     """Adds a unique number to each row.
 
     The rows are written under the work folder, so that a row keeps its number

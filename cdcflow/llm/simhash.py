@@ -171,6 +171,6 @@ def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text",
                          max_bits: int = 4) -> DataFrame:
     """The documents without near-duplicates: exactly one row of each group stays, one with the smallest key."""
     rows = number_rows(df)
-    groups = _grouped(rows, key, text, shingle, max_bits, ["_row"])
-    first = groups.groupBy("_group").agg(F.min(F.struct(F.col(key).isNull(), key, "_row")).alias("_first"))
-    return rows.join(first.select("_first._row"), "_row", "left_semi").select(*df.columns)
+    groups = _grouped(rows, key, text, shingle, max_bits, ["_row_id"])
+    first = groups.groupBy("_group").agg(F.min(F.struct(F.col(key).isNull(), key, "_row_id")).alias("_first"))
+    return rows.join(first.select("_first._row_id"), "_row_id", "left_semi").select(*df.columns)
