@@ -6,7 +6,7 @@ both vectors' remaining lengths. Candidates that cannot reach the k-th best
 score any more are dropped, and the survivors' columns are compacted.
 
 Components become floor(scale * x). See `vectors` for null and odd vectors. A
-vector never finds itself, and repeated vectors tie.
+vector never finds its own key, and equal vectors of different keys tie.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, ke
         out = []
         for query_id, query in zip(query_ids, queries):
             if exact:
-                at, scores = best_scores(query, columns, rest, k + 1)  # one more: the query itself
+                at, scores = best_scores(query, columns, rest, k + np.count_nonzero(ids == query_id))  # its own are left out
             else:
                 at, scores = np.arange(len(ids)), np.clip(np.array(query, object) @ columns, -2**63, 2**63 - 1)
             scores = scores.astype(np.int64)

@@ -3,7 +3,8 @@
 Blocks have a bounded size, so tasks stay small however many vectors there
 are. Each pair of blocks yields its best few rows per query, which are then
 merged. Vectors that are null or hold null or non-finite components take no
-part, and only vectors of equal length are compared.
+part, and only vectors of equal length are compared. Rows that repeat both key
+and vector count as one, as a query and as a candidate.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdcflow.session import reliable_checkpoint
+
 BLOCK_ROWS = 8192
 
 # (query ids, query vectors, candidate ids, candidate vectors) -> (query ids, candidate ids, scores)
@@ -39,8 +42,9 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: Search, k: int,
     the query's own row left out.
     """
     rows = vectors.where(usable(F.col(vector))).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.size(vector).alias("length"),
-        is_query.alias("asks"))
+        F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
+    rows = reliable_checkpoint(rows.groupBy("id", "vector").agg(F.max("asks").alias("asks"))
+                               .withColumn("length", F.size("vector")))
     asked, all_rows = rows.agg(F.count_if("asks"), F.count("*")).first()
     query_blocks, blocks = (max(1, -(-n // BLOCK_ROWS)) for n in (asked, all_rows))
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

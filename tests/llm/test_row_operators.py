@@ -65,6 +65,15 @@ def test_default_reach_finds_most(spark):
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found, best)]) >= 0.9
 
 
+def test_repeated_rows_count_once(spark, vectors):
+    rows, df = vectors
+    often = df.union(df.where("vec_id < 60")).union(df.where("vec_id < 60"))
+    for search in (lambda d: topk.top_k(d, F.col("vec_id") % 10 == 0, 5),
+                   lambda d: neighbours.nearest(d, F.col("vec_id") % 10 == 0, 20, reach=1.0)):
+        once, more = ({(r.query_id, r.rank): r.vec_id for r in search(d).collect()} for d in (df, often))
+        assert once == more
+
+
 def test_empty_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert topk.top_k(none, F.lit(True)).count() == neighbours.nearest(none, F.lit(True)).count() == 0
@@ -109,6 +118,14 @@ def test_mix_takes_rows_without_a_key_of_their_own(spark):
     assert 125 <= mixed.total() <= 145 and set(mixed) == set(rows) and all(n <= 2 for r, n in mixed.items() if r[0] != 8)
 
 
+def test_mix_of_repeated_rows_meets_its_targets(spark):
+    # At a rate under a half, an average over equal rows would take none of them.
+    rows = [(1, "one two", "a")] * 100 + [(i, "one two", "b") for i in range(100)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1, 4], share=0.5)
+    taken = Counter(r.source for r in mixed.collect())
+    assert abs(taken["a"] - 20) <= 1 and abs(taken["b"] - 80) <= 1
+
+
 def test_shards_match_the_mixture(documents):
     rows = sharding.assign_shards(documents.select("doc_id", "source"), 16).collect()
     sizes = Counter(r.shard for r in rows)
