@@ -27,8 +27,10 @@ IP = r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}"
 CARD = r"[0-9](?<![0-9][0-9]|[0-9][\x20-][0-9])(?:[\x20-]?[0-9]){15,18}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
-# A word with five digits or more, or an at sign within it.
-LIKELY = r"(?<!\S)(?:(?:[^\s0-9]*+[0-9]){5}\S*+|[^\s@]++@\S++)"
+# A word with five digits or more, or an at sign within it, up to its last letter or digit.
+LIKELY = r"(?<!\S)(?:(?:[^\s0-9]*+[0-9]){5}(?:\S*[\p{L}\p{N}])?|[^\s@]++@\S*[\p{L}\p{N}])"
+# Groups of digits that spaces, brackets, dots or hyphens join.
+GROUPS = r"""(?<![^\s"'(\[{<:])\(?[0-9]{1,5}(?:[\x20().-]{1,3}[0-9]{2,5}){1,5}(?=\p{P}*+(?!\S))"""
 BEFORE = 80  # characters in which the two words before a value are sought
 
 
@@ -42,10 +44,19 @@ def by_form(text: Column) -> Column:
         F.filter(spans.find(text, 3, PHONE), lambda s: F.length(digits(s)).between(8, 15)))
 
 
+def likely(text: Column) -> Column:
+    """Spans that may be identifiers of any form. A number in groups may hold shorter ones."""
+    groups = F.filter(spans.find(text, -1, GROUPS), lambda s: F.regexp_count(s["value"], F.lit("[0-9]")) >= 5)
+    return F.array_distinct(F.concat(spans.find(text, -1, LIKELY), groups))
+
+
 def _with_context(text: Column, found: Column) -> Column:
-    """Adds to each span the two words before it, in lower case and without punctuation."""
+    """Adds to each span the two words before it, in lower case and without punctuation.
+
+    The start of the text stands for a word, so one word is enough there."""
     def words(s: Column) -> Column:
         before = F.substr(text, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(BEFORE)))
+        before = F.concat(F.when(s["start"] <= BEFORE, "| ").otherwise(""), before)
         last = F.regexp_extract(before, r"(\S++\s++\S++)\s*+$", 1)
         return F.trim(F.regexp_replace(F.lower(last), r"[^\p{L}]+", " "))
     return F.transform(found, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
@@ -81,7 +92,7 @@ def find_personal_data(df: DataFrame, text: str = "text", keep: list[str] | None
     keep = df.columns if keep is None else keep
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(*[F.col(c) for c in keep], whole.alias("_text"), by_form(whole).alias("_found"))
-    rows = rows.withColumn("_likely", spans.outside(spans.find(F.col("_text"), -1, LIKELY), F.col("_found")))
+    rows = rows.withColumn("_likely", spans.outside(likely(F.col("_text")), F.col("_found")))
     rows = reliable_checkpoint(rows.select(
         *keep, F.monotonically_increasing_id().alias("row"), F.col("_found").alias("found"),
         _with_context(F.col("_text"), F.concat("_found", "_likely")).alias("mentions")))
@@ -89,7 +100,7 @@ def find_personal_data(df: DataFrame, text: str = "text", keep: list[str] | None
     learnt = score_values(mentions).where(F.col("score") >= confident)
     best = learnt.groupBy("value").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
     added = mentions.where("kind < 0").drop("kind").join(best, "value")
-    return spans.with_added(rows.drop("mentions"), added).drop("row")
+    return spans.with_added(rows.drop("mentions"), added).withColumn("added", spans.widest(F.col("added"))).drop("row")
 
 
 def mask_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -21,15 +21,20 @@ def join_rows(df: DataFrame, found: DataFrame, on: list[str], how: str = "inner"
     return df.join(right, same, how).drop(*[f"_of_{c}" for c in on])
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a table under the work folder: of known size, and column by column."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def number_rows(df: DataFrame, name: str = "_row_id") -> DataFrame:
     """Adds a unique number to each row.
 
     The rows are written under the work folder, so that a row keeps its number
     at every use, and whoever needs few columns reads only those.
     """
-    path = work_path(df.sparkSession, "numbered")
-    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
 def add_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:

@@ -14,13 +14,14 @@ SPAN = "struct<kind:int,start:int,end:int,value:string>"
 NONE = f"array<{SPAN}>"
 
 
-def find(text: Column, kind: int, pattern: str) -> Column:
+def find(text: Column, kind: int, pattern: str | Column) -> Column:
     """All matches of a Java regular expression, leftmost first and without overlap.
 
     The text between matches gives their positions: each starts where the
     lengths so far end.
     """
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    hits = F.regexp_extract_all(text, pattern, F.lit(0))
     steps = F.slice(F.arrays_zip(hits.alias("hit"), F.split(text, pattern, -1).alias("gap")), F.lit(1), F.size(hits))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(NONE).alias("spans"))
 
@@ -30,7 +31,7 @@ def find(text: Column, kind: int, pattern: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), step["hit"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span.cast(SPAN))).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, add, lambda done: done["spans"])).otherwise(
+    return F.when(F.rlike(text, pattern), F.aggregate(steps, start, add, lambda done: done["spans"])).otherwise(
         F.array().cast(NONE))
 
 
@@ -43,6 +44,12 @@ def outside(spans: Column, others: Column) -> Column:
     return F.filter(spans, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
 
 
+def widest(spans: Column) -> Column:
+    """The spans that lie within no longer one."""
+    return F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (
+        o["end"] - o["start"] > s["end"] - s["start"])))
+
+
 def joined(spans: Column, kinds: list[str], by_start: bool = False) -> Column:
     """kind:start:end of all spans, joined by commas, in order of kind and start or of start and kind."""
     order = ("start", "kind", "end") if by_start else ("kind", "start", "end")

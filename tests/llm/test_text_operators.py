@@ -125,6 +125,15 @@ def test_context_reveals_unusual_identifiers(spark):
     assert not rows[9].added and not rows[10].found and len(rows) == len(texts)
 
 
+def test_context_reveals_numbers_in_groups(spark):
+    # Phone numbers made up for this test.
+    texts = [f"please call me +1 555 010 100{i}" for i in range(9)] + [f"Phone: +1 555 010 200{i}" for i in range(9)]
+    texts += ["do call me 555 010-1007, thanks", "call me (555) 010-1007.", "Phone: 555-010-1008", "room 12 34 567 only"]
+    rows = {r.doc_id: r for r in pii.find_personal_data(frame(spark, texts), keep=["doc_id"]).collect()}
+    assert [[s.value for s in rows[i].added] for i in range(18, 22)] == [["555 010-1007"], ["(555) 010-1007"],
+                                                                         ["555-010-1008"], []]
+
+
 def test_masking_leaves_other_text_alone(spark):
     # Addresses made up for this test; the third row overlaps two kinds.
     texts = ["write to a@b.co or c@d.ef!", "nothing here", "x +4111111111111111 y", None, "", "write to a@b.co or c@d.ef!"]
