@@ -2,13 +2,13 @@
 
 Assigned passwords and keys, access key ids and long hexadecimal strings are
 found by form. Over the whole corpus, each value is then counted by the distinct
-repositories and owners that hold it: a value that many owners share is an
-example copied from some manual, one that stays with its owner looks live. Live
-values are also reported where they stand alone, without the words that gave
+repositories and owners that hold it: a value that many owners or very many
+repositories share is an example copied from some manual, one that stays with
+its owner looks live. Live values are also reported where they stand alone, without the words that gave
 them away elsewhere.
 
-Null and empty texts hold nothing. Rows without an owner share one unnamed
-owner. Equal rows get equal results and count once.
+Null and empty texts hold nothing. A repository without an owner is an owner of
+its own. Equal rows get equal results and count once.
 """
 
 from __future__ import annotations
@@ -48,14 +48,15 @@ def ownership(values: DataFrame) -> DataFrame:
 
 
 def find_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source", text: str = "text",
-                 keep: list[str] | None = None, most_owners: int = 2) -> DataFrame:
+                 keep: list[str] | None = None, most_owners: int = 2, most_repositories: int = 10) -> DataFrame:
     """Each row's kept columns with its spans `found` by form, the live values
     `added` where they stand alone, and how many found ones are `live` or
-    `shared` by more than `most_owners` owners."""
+    `shared` by more than `most_owners` owners or `most_repositories` repositories."""
     keep = df.columns if keep is None else keep
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(*[F.col(c) for c in keep], F.xxhash64(F.lit(1), repository).alias("_repository"),
-                     F.xxhash64(F.lit(2), owner).alias("_owner"), whole.alias("_text"), by_form(whole).alias("found"))
+                     F.when(F.col(owner).isNull(), F.xxhash64(F.lit(1), repository)).otherwise(
+                         F.xxhash64(F.lit(2), owner)).alias("_owner"), whole.alias("_text"), by_form(whole).alias("found"))
     bare = spans.outside(spans.find(F.col("_text"), -1, BARE), F.col("found"))
     rows = reliable_checkpoint(rows.withColumn("_bare", bare).drop("_text").withColumn(
         "row", F.monotonically_increasing_id()))
@@ -65,9 +66,10 @@ def find_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source
     counts = reliable_checkpoint(ownership(each.select("secret", F.col("_repository").alias("repository"),
                                                        F.col("_owner").alias("owner")))
                                  .join(known.select("secret").distinct(), "secret", "left_semi"))
-    live = counts.where(F.col("owners") <= most_owners).select("secret")
+    is_live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    live = counts.where(is_live).select("secret")
     added = each.where("kind < 0").join(live, "secret").withColumn("kind", F.lit(0))
     of_row = known.join(counts, "secret").groupBy("row").agg(
-        F.count_if(F.col("owners") <= most_owners).alias("live"), F.count_if(F.col("owners") > most_owners).alias("shared"))
+        F.count_if(is_live).alias("live"), F.count_if(~is_live).alias("shared"))
     out = spans.with_added(rows.drop("_repository", "_owner", "_bare"), added).join(of_row, "row", "left")
     return out.drop("row").fillna(0, ["live", "shared"])

@@ -157,6 +157,13 @@ def test_secrets_by_owner(spark):
     assert not by_id[12].found and by_id[12].live == 0
 
 
+def test_secrets_in_many_repositories_are_shared(spark):
+    # Credentials made up for this test.
+    rows = [(i, "password = examplepass123", "hot") for i in range(30)] + [(100 + i, "token = sampletoken9", None) for i in range(5)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 35 and all((r.live, r.shared) == (0, 1) for r in found)
+
+
 def test_spans_are_joined_in_order(spark):
     rows = frame(spark, ["b1 a2 b3", ""]).select("doc_id", F.concat(
         spans.find(F.col("text"), 0, "a."), spans.find(F.col("text"), 1, "b.")).alias("s"))
