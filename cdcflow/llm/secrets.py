@@ -4,8 +4,10 @@ Assigned passwords and keys, access key ids and long hexadecimal strings are
 found by form. Over the whole corpus, each value is then counted by the distinct
 repositories and owners that hold it: a value that many owners or very many
 repositories share is an example copied from some manual, one that stays with
-its owner looks live. Live values are also reported where they stand alone, without the words that gave
-them away elsewhere.
+its owner looks live. Live values are also reported where they stand alone,
+without the words that gave them away elsewhere: as a word of their own, after
+an equals sign, or as a part of a path. Punctuation around a value is not part
+of what it is known by.
 
 Null and empty texts hold nothing. A repository without an owner is an owner of
 its own. Equal rows get equal results and count once.
@@ -17,14 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm import spans
+from cdcflow.llm.ranking import number_rows, written
 from cdcflow.session import reliable_checkpoint
 
 KINDS = ["assign", "access", "hex"]
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f](?<![0-9a-f][0-9a-f])[0-9a-f]{23,}+"
-# A word of 12 characters or more with a digit in it, which may be a bare credential.
-BARE = r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{12,}+"
+LEAST = 6  # characters of a secret
+# Where a bare credential may stand: a whole run of its characters, a part between = and /, or all that follows a =.
+BARE = [(r"[A-Za-z0-9+/_.=-]{6,}+", 0), (r"[A-Za-z0-9+_.-]{6,}+", 0), (r"=([A-Za-z0-9+/_.=-]{6,}+)", 1)]
+EDGE = "./=_-"
+BEFORE, AFTER = r"(?<![A-Za-z0-9+][._-]{0,8})", r"(?![._-]*+[A-Za-z0-9+])"
 
 
 def credential(kind: Column, value: Column) -> Column:
@@ -32,8 +38,14 @@ def credential(kind: Column, value: Column) -> Column:
     return F.when(kind == 0, F.regexp_extract(value, ASSIGN, 1)).otherwise(value)
 
 
+def core(value: Column) -> Column:
+    """What a secret is known by: its value without punctuation at either end, if enough is left."""
+    inner = F.btrim(value, F.lit(EDGE))
+    return F.when(F.length(inner) >= LEAST, inner).otherwise(value)
+
+
 def by_form(text: Column) -> Column:
-    assigned = F.filter(spans.find(text, 0, ASSIGN), lambda s: F.length(credential(s["kind"], s["value"])) >= 6)
+    assigned = F.filter(spans.find(text, 0, ASSIGN), lambda s: F.length(credential(s["kind"], s["value"])) >= LEAST)
     return F.concat(assigned, spans.find(text, 1, ACCESS), spans.find(text, 2, HEX))
 
 
@@ -54,22 +66,33 @@ def find_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source
     `shared` by more than `most_owners` owners or `most_repositories` repositories."""
     keep = df.columns if keep is None else keep
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = df.select(*[F.col(c) for c in keep], F.xxhash64(F.lit(1), repository).alias("_repository"),
-                     F.when(F.col(owner).isNull(), F.xxhash64(F.lit(1), repository)).otherwise(
-                         F.xxhash64(F.lit(2), owner)).alias("_owner"), whole.alias("_text"), by_form(whole).alias("found"))
-    bare = spans.outside(spans.find(F.col("_text"), -1, BARE), F.col("found"))
-    rows = reliable_checkpoint(rows.withColumn("_bare", bare).drop("_text").withColumn(
-        "row", F.monotonically_increasing_id()))
-    each = rows.select("row", "_repository", "_owner", F.inline(F.concat("found", "_bare")))
-    each = each.withColumn("secret", F.xxhash64(credential(F.col("kind"), F.col("value"))))
-    known = each.where("kind >= 0")
-    counts = reliable_checkpoint(ownership(each.select("secret", F.col("_repository").alias("repository"),
-                                                       F.col("_owner").alias("owner")))
-                                 .join(known.select("secret").distinct(), "secret", "left_semi"))
+    held_by = F.xxhash64(F.lit(1), repository)
+    rows = number_rows(df.select(
+        *[F.col(c) for c in keep], held_by.alias("_repository"),
+        F.when(F.col(owner).isNull(), held_by).otherwise(F.xxhash64(F.lit(2), owner)).alias("_owner"),
+        whole.alias("_text"), by_form(whole).alias("found")), "row")
+    known = rows.select("row", "_repository", "_owner", F.inline("found")).select(
+        "row", "_repository", "_owner", F.xxhash64(core(credential(F.col("kind"), F.col("value")))).alias("secret"))
+
+    # Nearly every word may be a bare credential, so words meet the known secrets before anything is shuffled.
+    words = F.concat(*[F.regexp_extract_all("_text", F.lit(p), F.lit(group)) for p, group in BARE])
+    bare = rows.select("row", "_repository", "_owner", F.explode(F.array_distinct(words)).alias("word"))
+    bare = bare.select("row", "_repository", "_owner", core(F.col("word")).alias("value"))
+    bare = reliable_checkpoint(bare.withColumn("secret", F.xxhash64("value")).join(
+        written(known.select("secret").distinct(), "secrets"), "secret"))
+
+    holders = [d.select("secret", F.col("_repository").alias("repository"), F.col("_owner").alias("owner"))
+               for d in (known, bare)]
     is_live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
-    live = counts.where(is_live).select("secret")
-    added = each.where("kind < 0").join(live, "secret").withColumn("kind", F.lit(0))
+    counts = reliable_checkpoint(ownership(holders[0].union(holders[1])).select("secret", is_live.alias("is_live")))
+
+    longest_first = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("size"), "value"))))
+    quoted = F.transform(longest_first, lambda v: F.concat(F.lit(r"\Q"), v["value"], F.lit(r"\E")))
+    patterns = bare.join(counts.where("is_live"), "secret").groupBy("row").agg(
+        F.concat(F.lit(BEFORE + "(?:"), F.array_join(quoted, "|"), F.lit(")" + AFTER)).alias("_pattern"))
+    added = rows.join(patterns, "row").select("row", F.inline(spans.outside(
+        spans.find(F.col("_text"), 0, F.col("_pattern")), F.col("found"))))
     of_row = known.join(counts, "secret").groupBy("row").agg(
-        F.count_if(is_live).alias("live"), F.count_if(~is_live).alias("shared"))
-    out = spans.with_added(rows.drop("_repository", "_owner", "_bare"), added).join(of_row, "row", "left")
+        F.count_if("is_live").alias("live"), F.count_if(~F.col("is_live")).alias("shared"))
+    out = spans.with_added(rows.drop("_repository", "_owner", "_text"), added).join(of_row, "row", "left")
     return out.drop("row").fillna(0, ["live", "shared"])

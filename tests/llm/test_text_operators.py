@@ -164,6 +164,15 @@ def test_secrets_in_many_repositories_are_shared(spark):
     assert len(found) == 35 and all((r.live, r.shared) == (0, 1) for r in found)
 
 
+def test_bare_secrets_within_other_text(spark):
+    # Credentials made up for this test.
+    texts = ["api_key: 'q8Zk2LmN4pRs' password=hunterx", "see q8Zk2LmN4pRs.", "DB_PASS=q8Zk2LmN4pRs", "http://a.b/q8Zk2LmN4pRs/x?k=hunterx&y",
+             "not q8Zk2LmN4pRsT or my-hunterx"]
+    rows = {r.doc_id: r for r in secrets.find_secrets(frame(spark, texts), keep=["doc_id"]).collect()}
+    assert [sorted(texts[i][s.start:s.end] for s in rows[i].added) for i in range(5)] == [
+        [], ["q8Zk2LmN4pRs"], ["q8Zk2LmN4pRs"], ["hunterx", "q8Zk2LmN4pRs"], []]
+
+
 def test_spans_are_joined_in_order(spark):
     rows = frame(spark, ["b1 a2 b3", ""]).select("doc_id", F.concat(
         spans.find(F.col("text"), 0, "a."), spans.find(F.col("text"), 1, "b.")).alias("s"))
