@@ -1,10 +1,10 @@
 """Licence statements, found by comparing text with licence templates.
 
-A template matches a piece of text when the Dice coefficient of their sets of
+A template matches a stretch of words when the Dice coefficient of their sets of
 word pairs is high enough: twice the shared pairs over the sum of both counts.
-Lines, paragraphs and whole texts are compared, as notices come as one line or
-as several. Two sets of very different size cannot reach the coefficient, so
-only templates within those bounds are compared at all.
+Any match holds one of a template's longer pairs. Wherever one occurs, the words
+around it are compared in stretches that begin and end near where the template
+would, so a notice is found whatever stands before, after or between its lines.
 
 Text is compared in lower case and without punctuation. Null, empty and
 one-word texts match nothing. Equal rows get equal results.
@@ -50,54 +50,89 @@ TEMPLATES = {
 WORD = r"[\p{L}\p{N}]++"
 
 
-def template_pairs(notice: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", notice.lower())
-    return sorted({f"{a} {b}" for a, b in pairwise(words)})
+def template_words(notice: str) -> list[str]:
+    return re.findall(r"[^\W_]+", notice.lower())
 
 
 def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbours in an array of words."""
+    """The pairs of neighbours in an array of words."""
     rest = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def find_licences(df: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, list[str]] = TEMPLATES,
                   least: float = 0.8) -> DataFrame:
     """One row per key and licence: its best `similarity`, from `least` to 1, and the `notice` that has it,
-    in lower case.
+    in lower case and without punctuation.
 
-    Where several licences match one piece of text, the most similar counts.
+    Where stretches that match several licences overlap, the most similar counts.
     """
-    known = [(name, template_pairs(notice)) for name, notices in templates.items() for notice in notices]
     # A coefficient of d needs sizes within a factor of d / (2 - d), and so that share of the template's pairs.
     ratio = least / (2 - least)
-    # A match therefore holds at least one of any few pairs that exceed the rest; the longest are the rarest.
-    telling = sorted({p for _, pairs in known for p in sorted(pairs, key=len)[math.ceil(len(pairs) * ratio) - 1:]})
-    table = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"))
-                      for name, pairs in known])
+    known, places = [], {}
+    for name, notices in templates.items():
+        for notice in notices:
+            listed = [f"{a} {b}" for a, b in pairwise(template_words(notice))]
+            pairs = sorted(set(listed))
+            # A match therefore holds at least one of any few pairs that exceed the rest; the longest are the rarest.
+            for pair in sorted(pairs, key=len)[math.ceil(len(pairs) * ratio) - 1:]:
+                places.setdefault(pair, []).extend((len(known), at) for at, p in enumerate(listed) if p == pair)
+            known.append((name, pairs, len(listed)))
+    sizes = {i: size for i, (_, _, size) in enumerate(known)}
+    table = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(pairs).alias("pairs")) for name, pairs, _ in known])
+    telling = F.create_map(*[c for pair, found in places.items() for c in (F.lit(pair), F.array(*[
+        F.struct(F.lit(i).alias("template"), F.lit(at).alias("offset"), F.lit(sizes[i]).alias("size")) for i, at in found]))])
 
     # Most texts lack even the longer words of those pairs. (Exploding an array of one keeps the text, and later the
     # words, from being made anew at each use.)
-    longer = sorted({max(pair.split(), key=len) for pair in telling})
-    texts = df.select(key, F.explode(F.array(F.lower(text))).alias("_text"))
+    longer = sorted({max(pair.split(), key=len) for pair in places})
+    texts = df.select(F.col(key).alias("_key"), F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"))
+    texts = texts.select("_key", "_row", F.explode(F.array(F.lower("_text"))).alias("_text"))
     texts = texts.where(reduce(or_, [F.contains("_text", F.lit(w)) for w in longer]))
-    whole = F.col("_text")
-    pieces = F.array_distinct(F.concat(F.split(whole, "\n"), F.split(whole, r"\n[\x20\t\r]*+\n"), F.array(whole)))
-    each = texts.select(key, F.explode(pieces).alias("notice"))
-    words = F.regexp_extract_all("notice", F.lit(WORD), F.lit(0))
-    each = each.select(key, "notice", F.explode(F.array(words)).alias("_words"))
-    each = each.select(key, "notice", F.explode(F.array(word_pairs(F.col("_words")))).alias("_pairs")).where(
-        F.arrays_overlap("_pairs", F.array(*map(F.lit, telling))))
-
-    def compared(template: Column) -> Column:
-        sizes = F.size("_pairs") + F.size(template["pairs"])
-        within = F.size("_pairs").between(F.size(template["pairs"]) * ratio, F.size(template["pairs"]) / ratio)
-        shared = F.size(F.array_intersect(F.col("_pairs"), template["pairs"]))
-        return F.struct(F.when(within, 2 * shared / sizes).otherwise(0.0).alias("similarity"),
-                        template["licence"].alias("licence"))
-
-    best = each.select(key, "notice", F.array_max(F.transform(table, compared)).alias("_best"))
-    return (best.where(F.col("_best.similarity") >= least).groupBy(key, F.col("_best.licence").alias("licence"))
-            .agg(F.max("_best.similarity").alias("similarity"),
-                 F.max_by("notice", F.struct("_best.similarity", "notice")).alias("notice")))
+    words = F.regexp_extract_all("_text", F.lit(WORD), F.lit(0))
+    texts = texts.select("_key", "_row", F.explode(F.array(words)).alias("_words"))
+    spots = F.filter(F.transform(word_pairs(F.col("_words")), lambda p, i: F.struct(p.alias("pair"), i.alias("at"))),
+                     lambda s: s["pair"].isin(list(places)))
+    texts = texts.select("_key", "_row", "_words", F.explode(F.array(spots)).alias("_spots")).where(F.size("_spots") > 0)
+
+    # Where each template would begin, and the words from half its size before that to half its size after its end.
+    begins = F.array_distinct(F.flatten(F.transform("_spots", lambda s: F.transform(
+        F.element_at(telling, s["pair"]), lambda t: F.struct(
+            t["template"].alias("template"), F.greatest(s["at"] - t["offset"] - t["size"] / 2, F.lit(0)).cast("int").alias("begin"),
+            (s["at"] - t["offset"] + t["size"] * 1.5 + 2).cast("int").alias("end"))))))
+    around = texts.select("_key", "_row", F.explode(F.transform(begins, lambda t: F.struct(
+        t["template"].alias("template"), t["begin"].alias("begin"),
+        F.slice(F.col("_words"), t["begin"] + 1, t["end"] - t["begin"]).alias("words")))).alias("_at"))
+    around = around.select("_key", "_row", "_at.begin", "_at.words", F.get(table, F.col("_at.template")).alias("_of"))
+    around = around.select("*", F.explode(F.array(word_pairs(F.col("words")))).alias("_pairs"))
+    shared = F.size(F.array_intersect("_pairs", F.col("_of.pairs")))
+    around = around.where(shared >= F.size("_of.pairs") * ratio)
+    hits = F.filter(F.transform("_pairs", lambda p, i: F.when(F.array_contains(F.col("_of.pairs"), p), i)), F.isnotnull)
+    around = around.select("*", F.explode(F.array(hits)).alias("_hits"))
+
+    def similarity(first: Column, last: Column) -> Column:
+        part = F.slice(F.col("_pairs"), first + 1, last - first + 1)
+        return 2 * F.size(F.array_intersect(part, F.col("_of.pairs"))) / (
+            F.size(F.array_distinct(part)) + F.size("_of.pairs"))
+
+    # The best stretch begins and ends with a shared pair. Each end is moved to where it is best for the other.
+    best = around.withColumn("_first", F.element_at("_hits", 1)).withColumn("_last", F.element_at("_hits", -1))
+    for _ in range(2):
+        ends = F.filter("_hits", lambda i: i >= F.col("_first"))
+        best = best.withColumn("_last", F.array_max(F.transform(ends, lambda i: F.struct(
+            similarity(F.col("_first"), i).alias("s"), i.alias("i"))))["i"])
+        starts = F.filter("_hits", lambda i: i <= F.col("_last"))
+        best = best.withColumn("_best", F.explode(F.array(F.array_max(F.transform(starts, lambda i: F.struct(
+            similarity(i, F.col("_last")).alias("s"), i.alias("i")))))))
+        best = best.withColumn("_first", F.col("_best.i")).withColumn("similarity", F.col("_best.s")).drop("_best")
+    found = best.where(F.col("similarity") >= least).select("_key", "_row", F.struct(
+        "similarity", (F.col("_last") - F.col("_first")).alias("size"), F.col("_of.licence").alias("licence"),
+        (F.col("begin") + F.col("_first")).alias("begin"), (F.col("begin") + F.col("_last") + 1).alias("end"),
+        F.array_join(F.slice("words", F.col("_first") + 1, F.col("_last") - F.col("_first") + 2), " ").alias("notice")).alias("m"))
+
+    matches = found.groupBy("_row").agg(F.first("_key").alias("_key"), F.collect_set("m").alias("_all"))
+    rank = lambda m: F.struct(m["similarity"], m["size"], m["licence"])
+    kept = F.filter("_all", lambda m: ~F.exists("_all", lambda o: (o["licence"] != m["licence"]) & (
+        o["begin"] <= m["end"]) & (m["begin"] <= o["end"]) & (rank(o) > rank(m))))
+    return (matches.select(F.col("_key").alias(key), F.inline(kept)).groupBy(key, "licence")
+            .agg(F.max("similarity").alias("similarity"), F.max_by("notice", F.struct("similarity", "notice")).alias("notice")))

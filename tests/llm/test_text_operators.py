@@ -181,7 +181,7 @@ def test_spans_are_joined_in_order(spark):
 
 
 def test_licences(spark):
-    mit = licences.TEMPLATES["MIT"][1]
+    mit = licences.TEMPLATES["MIT"][-1]
     texts = ["Some code.\nLicensed under the Apache License, version 2.0", "x\n\n" + mit.replace(", ", ",\n") + "\n\ny",
              "This work is licensed under the GNU General Public License, version 2.", "a license to kill", None, "", LONG]
     rows = licences.find_licences(frame(spark, texts)).collect()
@@ -189,6 +189,14 @@ def test_licences(spark):
     assert all(r.similarity == 1 for r in rows)
 
 
+def test_licences_within_other_text(spark):
+    texts = ["# Copyright 2024 A B\n#\n# " + licences.TEMPLATES["MIT"][-1].replace("\n", "\n# ") + "\n#\n# The notice above stays.",
+             "Copyright (c) 2024 A B. All rights reserved.", "Copyright 2024 A B. Released under the MIT License.",
+             "words " * 5000 + "Licensed under the BSD 2-Clause License." + " words" * 5000]
+    rows = licences.find_licences(frame(spark, texts)).collect()
+    assert sorted((r.doc_id, r.licence) for r in rows) == [(0, "MIT"), (1, "all-rights-reserved"), (2, "MIT"), (3, "BSD-2-Clause")]
+
+
 def test_bpe_ids_digest_alike_on_repeated_rows(spark, vocabulary):
     ids = bpe.encode(frame(spark, ["same text"] * 3), vocabulary).select(F.array_join("token_ids", ",")).collect()
     assert len({hashlib.sha256(r[0].encode()).hexdigest() for r in ids}) == 1
