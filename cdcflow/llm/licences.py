@@ -21,28 +21,66 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Short notices by which works name their licence.
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution."""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+BSD_WARRANTY = """This software is provided by the copyright holders and contributors "as is" and any express or implied
+warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose
+are disclaimed."""
+
+
+def gnu(name: str, version: str) -> list[str]:
+    """The usual notices of a GNU licence: the file header, its opening words in full texts, and short ones."""
+    return [f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version.",
+            f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"version {version} as published by the Free Software Foundation.",
+            f"This work is licensed under the GNU {name}, version {version}.",
+            f"Licensed under the GNU {name} v{version}.",
+            f"Released under the GNU {name} version {version}.",
+            f"GNU {name} Version {version}, {GNU_DATES[name, version]} Free Software Foundation, Inc."]
+
+
+GNU_DATES = {("General Public License", "3"): "29 June 2007 Copyright (C) 2007",
+             ("General Public License", "2"): "June 1991 Copyright (C) 1989, 1991",
+             ("Lesser General Public License", "3"): "29 June 2007 Copyright (C) 2007",
+             ("Affero General Public License", "3"): "19 November 2007 Copyright (C) 2007"}
+
+
+def short(*names: str) -> list[str]:
+    return [f"{verb} under {name}." for name in names for verb in ("Licensed", "Released")]
+
+
+# Notices by which works name their licence, and the texts or opening words of the licences themselves.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-            "following conditions:"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "Apache-2.0": [*short("the Apache License, Version 2.0", "the Apache 2.0 License"),
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "MIT": [*short("the MIT License", "the terms of the MIT License"), MIT],
+    "GPL-3.0": [*gnu("General Public License", "3"), *short("the GPLv3", "GPL-3.0")],
+    "GPL-2.0": [*gnu("General Public License", "2"), *short("the GPLv2", "GPL-2.0")],
+    "LGPL-3.0": gnu("Lesser General Public License", "3"),
+    "AGPL-3.0": gnu("Affero General Public License", "3"),
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                *short("the Mozilla Public License, version 2.0", "the MPL 2.0"),
+                "Mozilla Public License Version 2.0 1. Definitions"],
+    "BSD-3-Clause": [*short("the BSD 3-Clause License", "the 3-Clause BSD License"), " ".join([BSD_CONDITIONS, BSD_NAMES, BSD_WARRANTY])],
+    "BSD-2-Clause": [*short("the BSD 2-Clause License", "the 2-Clause BSD License"), f"{BSD_CONDITIONS} {BSD_WARRANTY}"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC0-1.0": ["Released under CC0 1.0 Universal."],
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            *short("the ISC License")],
+    **{f"CC-{kind}-4.0": [*short(f"CC {kind} 4.0", f"a Creative Commons {name} 4.0 International License"),
+                          f"Creative Commons {name} 4.0 International Public License"]
+       for kind, name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial")]},
+    "CC0-1.0": [*short("CC0 1.0 Universal", "CC0 1.0"), "Creative Commons Legal Code CC0 1.0 Universal"],
     "all-rights-reserved": ["All rights reserved."],
 }
 

@@ -197,6 +197,16 @@ def test_licences_within_other_text(spark):
     assert sorted((r.doc_id, r.licence) for r in rows) == [(0, "MIT"), (1, "all-rights-reserved"), (2, "MIT"), (3, "BSD-2-Clause")]
 
 
+def test_usual_licence_wordings(spark):
+    bsd = " ".join([licences.BSD_CONDITIONS, licences.BSD_NAMES.replace("the copyright holder", "Some Company"), licences.BSD_WARRANTY])
+    gpl = """/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General
+ * Public License as published by the Free Software Foundation; either\n * version 2 of the License, or (at your option)
+ * any later version.\n */ int main;"""
+    texts = ["Licensed under the MIT License.", "x " + bsd, f"{licences.BSD_CONDITIONS} {licences.BSD_WARRANTY}", gpl]
+    rows = licences.find_licences(frame(spark, texts)).collect()
+    assert sorted((r.doc_id, r.licence) for r in rows) == [(0, "MIT"), (1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (3, "GPL-2.0")]
+
+
 def test_bpe_ids_digest_alike_on_repeated_rows(spark, vocabulary):
     ids = bpe.encode(frame(spark, ["same text"] * 3), vocabulary).select(F.array_join("token_ids", ",")).collect()
     assert len({hashlib.sha256(r[0].encode()).hexdigest() for r in ids}) == 1
