@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm import bpe, licences, mixing, neighbours, pii, quality, secrets, sharding, simhash, spans, topk
+from cdcflow.llm import (bpe, lexical, licences, lines, mixing, neighbours, pii, quality, secrets, sharding, simhash, spans,
+                         topk)
 from cdcflow.session import read_table
 
 MIX_WEIGHTS = [3, 1, 2]
@@ -101,3 +102,14 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that documents name, with the notice and its similarity to the licence's usual one."""
     return licences.find_licences(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of lines, how many it lost as repeats, and a digest of what is left."""
+    kept = lines.drop_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 documents that share most with the words of each benchmark item."""
+    return lexical.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
