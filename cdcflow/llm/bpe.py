@@ -35,7 +35,9 @@ PIECES = re.compile(rf" ?[{LETTERS}]+| ?[{NUMBERS}]+|'(?:[stmd]|re|ve|ll)| ?[^{S
 OTHER_CHARACTERS = re.compile("[^\0-ɏ]")
 # Pieces remembered by one worker process in each of two generations, the longest
 # piece worth it, and the token pairs remembered.
-KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 350_000, 40, 1_000_000
+KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 250_000, 40, 300_000
+# Ids decoded at once: the steps need about a hundred bytes for each.
+DECODED_IDS = 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -174,15 +176,22 @@ class PrefixEncoder:
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts of several runs of ids; the i-th ends before ids[ends[i]]."""
-        sizes = self.sizes[ids]
-        to = np.cumsum(sizes)
-        data = self.pool[np.repeat(self.starts[ids] - to + sizes, sizes) + np.arange(to[-1] if len(to) else 0)]
-        cuts = np.concatenate([[0], to])[np.concatenate([[0], ends])]
+        cuts, parts, done = np.zeros(len(ends) + 1, np.int64), [], 0
+        for at in range(0, len(ids), DECODED_IDS):
+            some = ids[at:at + DECODED_IDS]
+            sizes = self.sizes[some]
+            to = np.cumsum(sizes)
+            parts.append(self.pool[np.repeat(self.starts[some] - to + sizes, sizes) + np.arange(to[-1])])
+            first, last = np.searchsorted(ends, [at, at + len(some)], "right")
+            cuts[first + 1:last + 1] = done + to[ends[first:last] - at - 1]
+            done += int(to[-1])
+        data = np.concatenate([self.pool[:0], *parts])
+        texts = pa.StringArray.from_buffers(len(ends), pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
         try:
-            str(data, "utf-8")
-        except UnicodeDecodeError:  # ids that end within a character
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # ids that end within a character
             return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(cuts)], pa.string())
-        return pa.StringArray.from_buffers(len(ends), pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+        return texts
 
 
 @lru_cache(maxsize=1)
@@ -208,7 +217,9 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
         ends = np.cumsum([0] + [len(row) // 4 for row in rows]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
-    return df.withColumn(ids, token_ids(F.col(text)))
+    # Behind explode(array(...)), the ids are made once however often they are used.
+    others = [c for c in df.columns if c != ids]
+    return df.select(*others, F.explode(F.array(token_ids(F.col(text)))).alias(ids))
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,19 @@ def test_bpe_equals_the_tokenizers_library(spark, vocabulary):
     assert bpe.encode(frame(spark, TEXTS).limit(0), vocabulary).count() == 0
 
 
+def test_decoding_needs_little_memory(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = bpe.PrefixEncoder(file.read())
+    ids = np.frombuffer(encoder.encode(LONG), np.int32)
+    ids, ends = np.tile(ids, 60), np.repeat(np.arange(61) * len(ids), 2)  # every other text is empty
+    tracemalloc.start()
+    texts = encoder.decode(ids, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.to_pylist() == ["", "", *["", LONG][::-1] * 60]
+    assert peak < 2.5 * texts.nbytes + 200 * bpe.DECODED_IDS
+
+
 def test_quality_learns_repetition_and_scores_any_text(spark):
     words = "cat dog tree house car river road mill barn old near saw bird cloud stone field".split()
     pick = random.Random(1)
