@@ -52,7 +52,7 @@ def parse_envelope(df: DataFrame, schema: T.StructType = schemas.ENVELOPE_SCHEMA
 
 
 def decode_changes(messages: DataFrame, keep: list[str] | None = None, with_value: bool = False,
-                   row: T.StructType = schemas.WIRE_ROW, key: str = schemas.KEY, **rules) -> DataFrame:
+                   row: T.DataType = schemas.WIRE_ROW, key: str = schemas.KEY, texts: bool = False, **rules) -> DataFrame:
     """Decodes messages into envelope fields, images and a validation reason.
 
     Output columns: the kept message columns (partition, offset, timestamp by
@@ -63,15 +63,20 @@ def decode_changes(messages: DataFrame, keep: list[str] | None = None, with_valu
     broken rule) and, if asked, value (text).
 
     `row` declares the columns of the changed table and `key` its key; `rules`
-    are those of `validation_reason`.
+    are those of `validation_reason`. With `texts`, the names of the columns that
+    the message itself declares as text are added.
     """
     keep = [c for c in (keep if keep is not None else MESSAGE_COLUMNS) if c in messages.columns]
     src = messages.select(*keep, "value")
     if with_value:
         src = src.withColumn("value_text", F.col("value").cast("string"))
         keep = keep + ["value_text"]
-    p = parse_envelope(src, schemas.envelope_of(row), keep=keep)
+    envelope = schemas.envelope_of(row)
+    p = parse_envelope(src, envelope.add(schemas.DESCRIPTOR) if texts else envelope, keep=keep)
     pay = F.col("env.payload")
+    if texts:
+        images = F.filter("env.schema.fields", lambda f: f["field"].isin("before", "after"))
+        declared = F.filter(F.flatten(images["fields"]), lambda f: f["type"] == "string")
     op = pay["op"]
     decoded = p.select(
         *keep, "tombstone", "value_bytes", "malformed",
@@ -86,6 +91,7 @@ def decode_changes(messages: DataFrame, keep: list[str] | None = None, with_valu
         pay["source"]["row"].alias("source_row"),
         pay["before"].alias("before"),
         pay["after"].alias("after"),
+        *([F.array_distinct(declared["field"]).alias("texts")] if texts else []),
     )
     img = image("op")
     reason = F.when(F.col("tombstone"), "tombstone").otherwise(

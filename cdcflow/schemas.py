@@ -109,12 +109,16 @@ PAYLOAD = T.StructType([
     T.StructField("transaction", TRANSACTION),
 ])
 
-# The envelope's type descriptor ("schema") is deliberately not declared here:
-# changes are read without it, and leaving it out keeps the parse narrow.
+# The envelope's type descriptor ("schema") is deliberately not part of the envelope
+# schemas: leaving it out keeps the parse narrow. Whoever learns a table's columns adds it.
+DESCRIPTOR = T.StructField("schema", T.StructType([T.StructField("fields", T.ArrayType(T.StructType([
+    T.StructField("field", T.StringType()),
+    T.StructField("fields", T.ArrayType(T.StructType([
+        T.StructField("field", T.StringType()), T.StructField("type", T.StringType())])))])))]))
 
 
-def envelope_of(row: T.StructType) -> T.StructType:
-    """The envelope schema of changes to a table with these columns."""
+def envelope_of(row: T.DataType) -> T.StructType:
+    """The envelope schema of changes to a table with these columns, or with images as a map of texts."""
     images = {"before": row, "after": row}
     return T.StructType([T.StructField("payload", T.StructType(
         [T.StructField(f.name, images.get(f.name, f.dataType)) for f in PAYLOAD.fields]))])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -78,6 +79,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Creates an empty file, and tells whether it was not there before. Of several
+    writers only one succeeds, on file systems whose `create` can refuse to overwrite."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cuts lineage by writing `df` to the shared checkpoint folder.
 

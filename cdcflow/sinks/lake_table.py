@@ -20,12 +20,19 @@ Two merge policies share the layout:
   marker rows, so applying changes is a max-by-position merge that does not
   depend on batch boundaries or redelivery. Reads keep, per key, the entry
   at the greatest position and hide markers.
+
+Writers take version numbers with `reserve`, which notes under `_versions/` how
+far each has read the table. A stream's batch that a later version passed over,
+as a compaction can, is found by those notes and written again.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +40,7 @@ from pyspark.sql import types as T
 
 from cdcflow import schemas
 from cdcflow.operators.dedup import precombine
-from cdcflow.session import read_text, write_text
+from cdcflow.session import create_file, read_text, write_text
 
 DELETED = "_deleted"
 RANGE_COLUMN = "key_range"
@@ -84,7 +91,13 @@ class LakeTable:
         # ordering tuple and an upsert is a max over stored and new rows, so
         # the result does not depend on the order in which batches are
         # written. Without one, a batch row simply replaces the stored row.
+        if order_schema is None and noted.get("order_schema"):
+            order_schema = T.StructType.fromJson(noted["order_schema"])
         self.order_schema = order_schema
+        # Columns whose values changed type are stored as text, as they were sent, and
+        # served as the type named here. Versions before `from` hold the older types.
+        self.served: dict[str, str] = noted.get("served", {})
+        self.retyped: list[dict] = noted.get("retyped", [])
         # Folder -> newest complete version, listed once and then kept current
         # by this writer, so a long-running stream does not list every version
         # folder on every batch. Assumes one writer; refresh() re-lists.
@@ -207,9 +220,34 @@ class LakeTable:
         self.refresh()
         return gone
 
+    def _reserved(self) -> list[int]:
+        fs, jvm = self._fs()
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_versions")
+        return [int(f.getPath().getName()) for f in fs.listStatus(p)] if fs.exists(p) else []
+
     def next_version(self) -> int:
-        vs = self.versions(complete_only=False)
-        return (max(vs) + 1) if vs else 0
+        return max([*self.versions(complete_only=False), *self._reserved()], default=-1) + 1
+
+    def reserve(self) -> int:
+        """Takes the next version number, for this writer alone.
+
+        Its note says which version was the newest complete one after the number
+        was taken, so whoever completes an older version later can tell that
+        this writer may have missed it.
+        """
+        version = self.next_version()
+        while not create_file(self.spark, f"{self.path}/_versions/{version}"):
+            version = self.next_version()
+        newest = next((v for v in reversed(self.versions(complete_only=False)) if self.is_complete(v)), -1)
+        if self._index is not None and newest > max(self._index.values(), default=-1):
+            self.refresh()  # another writer was here
+        self._write_text(f"{self.path}/_versions/{version}", str(newest))
+        return version
+
+    def passed_over(self, version: int) -> bool:
+        """Whether a later version was, or is being, written without sight of this one."""
+        notes = (self._read_text(f"{self.path}/_versions/{v}") for v in self._reserved() if v > version)
+        return any(not note or int(note) < version for note in notes)
 
     # ---- stream binding ------------------------------------------------
     def _read_text(self, path: str) -> str | None:
@@ -231,30 +269,40 @@ class LakeTable:
         if not fresh and bound is not None and bound["checkpoint"] != checkpoint:
             raise RuntimeError(f"{self.path} is bound to the stream checkpointed at {bound['checkpoint']}")
         if fresh or bound is None:
-            self._note_batch(checkpoint, -1, self.next_version() - 1)
+            version = self.next_version()
+            self._note_batch({"checkpoint": checkpoint, "first": version}, -1, version - 1)
 
     def _stream(self) -> dict | None:
         text = self._read_text(f"{self.path}/_stream.json")
         return json.loads(text) if text else None
 
-    def _note_batch(self, checkpoint: str, batch: int, version: int) -> None:
-        self._write_text(f"{self.path}/_stream.json",
-                         json.dumps({"checkpoint": checkpoint, "batch": batch, "version": version}))
+    def _note_batch(self, stream: dict, batch: int, version: int) -> None:
+        self._write_text(f"{self.path}/_stream.json", json.dumps(stream | {"batch": batch, "version": version}))
+
+    def batch_number(self, batch_id: int) -> int:
+        """A number for a batch that no batch of an earlier stream of this table has."""
+        return self._stream().get("first", 0) + batch_id
 
     def version_of_batch(self, batch_id: int) -> int:
         """The version that a batch of the bound stream writes.
 
         It is noted before the batch writes, so a replayed batch finds its own
-        version again, and any other batch gets one that neither an earlier
-        batch nor a compaction has taken.
+        version again, unless a later one has passed it over.
         """
         bound = self._stream()
-        if bound["batch"] == batch_id:
+        if bound["batch"] == batch_id and not self.passed_over(bound["version"]):
             return bound["version"]
-        version = max(self.next_version(), bound["version"] + 1)
-        self._note_batch(bound["checkpoint"], batch_id, version)
+        version = self.reserve()
+        self._note_batch(bound, batch_id, version)
         return version
 
+    def write_batch(self, batch_id: int, write: Callable[[int], None]) -> None:
+        """Calls `write(version)` for a batch of the bound stream, and again with a new
+        version for as long as another writer has passed the batch over."""
+        version = None
+        while version != (version := self.version_of_batch(batch_id)):
+            write(version)
+
     # ---- reads ---------------------------------------------------------
     def _stored_schema(self) -> T.StructType:
         fields = [f for f in self.schema.fields if f.name != self.partition]
@@ -275,9 +323,31 @@ class LakeTable:
         schema = self._stored_schema()
         if not cur:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.version_path(v)}/{rel}" for rel, v in sorted(cur.items())]
-        df = (self.spark.read.option("basePath", self.path).schema(schema).parquet(*paths))
-        return df
+        return self._read([(v, rel) for rel, v in sorted(cur.items())])
+
+    def _read(self, folders: list[tuple[int, str]]) -> DataFrame:
+        """The rows of the given folders, those written under older column types converted."""
+        schema, parts = self._stored_schema(), []
+        changes = [change["from"] for change in self.retyped]
+        for at, (start, end) in enumerate(pairwise([0, *changes, float("inf")])):
+            paths = [f"{self.version_path(v)}/{rel}" for v, rel in folders if start <= v < end]
+            older = {c: kind for change in self.retyped[at:] for c, kind in change["types"].items()}
+            if paths:
+                stored = ", ".join(f"`{f.name}` {older.get(f.name, f.dataType.simpleString())}" for f in schema.fields)
+                rows = self.spark.read.option("basePath", self.path).schema(stored).parquet(*paths)
+                parts.append(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if older else rows)
+        return reduce(DataFrame.union, parts)
+
+    def retype(self, types: dict[str, str], version: int) -> None:
+        """Stores the named columns as text from `version` on, and serves them as the given types."""
+        old = {f.name: f.dataType.simpleString() for f in self.schema.fields
+               if f.name in types and not isinstance(f.dataType, T.StringType)}
+        if old and self.current_folders():
+            self.retyped = [*self.retyped, {"from": version, "types": old}]
+        if old:
+            self.schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in old else f
+                                        for f in self.schema.fields])
+        self.served = self.served | types
 
     def snapshot(self, partitions=None, with_version: bool = False) -> DataFrame:
         """Current state in the table schema's column order."""
@@ -290,16 +360,14 @@ class LakeTable:
                   .where(~F.col(f"m.{DELETED}"))
                   .select(*self.key, *[F.col(f"m.{c}").alias(c) for c in self.schema.fieldNames()
                                        if c not in self.key]))
-        cols = (["version"] if with_version and self.policy != "mirror" else []) + self.schema.fieldNames()
-        return df.select(*cols)
+        cols = ["version"] if with_version and self.policy != "mirror" else []
+        return df.select(*cols, *[F.col(c).cast(self.served[c]).alias(c) if c in self.served else c
+                                  for c in self.schema.fieldNames()])
 
     def all_versions(self, complete_only: bool = True) -> DataFrame:
         """Every stored copy across version folders, as a plain Parquet reader sees them."""
-        paths = ([f"{self.version_path(v)}/{rel}" for v, rel in self.folders()] if complete_only else
-                 [self.version_path(v) for v in self.versions(complete_only=False)])
-        if not paths:
-            return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.option("basePath", self.path).schema(self._stored_schema()).parquet(*paths)
+        folders = self.folders() if complete_only else [(v, "") for v in self.versions(complete_only=False)]
+        return self._read(folders) if folders else self.spark.createDataFrame([], self._stored_schema())
 
     # ---- writes --------------------------------------------------------
     def write_version(self, df: DataFrame, version: int, folders: list[str] | None = None) -> None:
@@ -309,7 +377,8 @@ class LakeTable:
         a hot partition across tasks instead of writing it from one.
         """
         settings = {"policy": self.policy, "key_range": self.key_range, "schema": self.schema.jsonValue(),
-                    "key": self.key, "partition": self.partition}
+                    "key": self.key, "partition": self.partition, "served": self.served, "retyped": self.retyped,
+                    "order_schema": self.order_schema.jsonValue() if self.order_schema else None}
         if self._noted != settings:
             self._noted = settings
             self._write_text(f"{self.path}/_table.json", json.dumps(self._noted))
@@ -344,7 +413,8 @@ class LakeTable:
         `order` names the batch's ordering columns (greatest wins, nulls
         lowest). A version that is already complete is skipped, so replaying a
         finished batch leaves the table unchanged; an incomplete one is
-        overwritten. An empty batch writes nothing.
+        overwritten. An empty batch writes nothing. A batch without the table's
+        ordering columns replaces the stored rows.
         """
         if self.policy != "precombine":
             raise ValueError("upsert() is the precombine policy; use apply_changes() for mirror")
@@ -353,15 +423,18 @@ class LakeTable:
         names = self.schema.fieldNames()
         keys = [self.partition] + self.key
         kept = [c for c in names if c not in keys]
+        ordered = self.order_schema is not None and set(self.order_schema.names) <= set(batch.columns)
         if self.order_schema is not None:
             kept = kept + self.order_schema.fieldNames()
             names = names + self.order_schema.fieldNames()
+            batch = batch.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.order_schema.fields
+                                        if f.name not in batch.columns])
         best = precombine(batch, keys, order, kept).persist()
         try:
             touched = self._touched(best)
             if not touched:
                 return False
-            if self.current_folders(touched) and self.order_schema is not None:
+            if self.current_folders(touched) and ordered:
                 current = self.stored(touched).select(*names)
                 merged = precombine(current.unionByName(best.select(*names)), keys, order, kept)
             elif self.current_folders(touched):
@@ -440,7 +513,7 @@ class LakeTable:
         writing it from one task. Earlier versions stay readable until the
         new one is complete. Returns the new version number.
         """
-        version = self.next_version()
+        version = self.reserve()
         cur = self.stored()
         if drop_copies:
             # Rows repeated whole within a folder are one row to every reader.

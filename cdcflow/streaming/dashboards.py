@@ -42,12 +42,14 @@ VEHICLE_BUCKETS = 16
 
 def _upsert_each_batch(table: LakeTable):
     def process(batch: DataFrame, batch_id: int) -> None:
-        version = table.version_of_batch(batch_id)
-        if table.is_complete(version):
-            # Written before a crash. Spark commits a batch's state only once its rows have been read.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            table.upsert(batch.withColumn("_batch", F.lit(version)), version, ["_batch"])
+        def write(version: int) -> None:
+            if table.is_complete(version):
+                # Written before a crash. Spark commits a batch's state only once its rows have been read.
+                batch.write.format("noop").mode("overwrite").save()
+            else:
+                table.upsert(batch.withColumn("_batch", F.lit(version)), version, ["_batch"])
+
+        table.write_batch(batch_id, write)
     return process
 
 
