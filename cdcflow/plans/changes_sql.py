@@ -330,3 +330,8 @@ SELECT CAST(img->>'vehicle_no' AS BIGINT) AS vehicle_no, img->>'plate' AS plate,
        CAST(img->>'changed_at' AS BIGINT) AS changed_at, img->>'ramp' AS ramp
 FROM r WHERE rn = 1 AND op <> 'd'
 """
+
+LIVE_ROUTE_DASHBOARD_SQL = f"""
+SELECT routeid, date_trunc('hour', event_time) AS hour, count(*) AS reports, count(DISTINCT id) AS vehicles, avg(kph) AS avg_kph
+FROM ({CDC_STREAM_MIRROR_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL
+"""

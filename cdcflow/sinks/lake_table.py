@@ -325,6 +325,10 @@ class LakeTable:
             return self.spark.createDataFrame([], schema)
         return self._read([(v, rel) for rel, v in sorted(cur.items())])
 
+    def stored_beside(self, rows: DataFrame) -> DataFrame:
+        """Raw current rows of the folders that the given rows belong to."""
+        return self.stored(self._touched(rows))
+
     def _read(self, folders: list[tuple[int, str]]) -> DataFrame:
         """The rows of the given folders, those written under older column types converted."""
         schema, parts = self._stored_schema(), []
