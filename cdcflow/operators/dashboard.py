@@ -6,6 +6,8 @@ in every task before the shuffle, so skew costs nothing extra.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,3 +131,22 @@ def stale_fix_share(df: DataFrame, stale_secs: int = 120) -> DataFrame:
                  F.max("secsSinceReport").alias("max_secs"))
             .select("routeId", "day", "reports", "stale", (F.col("stale") / F.col("reports")).alias("stale_share"),
                     "max_secs"))
+
+def map_tiles(df: DataFrame, low: int = 10, high: int = 16) -> DataFrame:
+    """Reports, vehicles and mean speed per web map tile, for each zoom level from `low` to `high`.
+
+    The finest tiles are counted in one pass over the reports. A tile's number
+    at a coarser level is its own without the last bits, so those levels come
+    from the counts, which are kept per vehicle to keep distinct vehicles exact.
+    """
+    scale = float(1 << high)
+    x = F.floor((F.col("lon") + 180) / 360 * scale)
+    y = F.floor((1 - F.asinh(F.tan(F.radians("lat"))) / F.lit(math.pi)) / 2 * scale)
+    fine = (df.where(F.col("lat").between(-85.0511, 85.0511) & (F.col("lon") >= -180) & (F.col("lon") < 180))
+            .groupBy(x.alias("x"), y.alias("y"), "id").agg(F.count("*").alias("reports"), F.sum("kph").alias("kph")))
+    levels = fine.withColumn("zoom", F.explode(F.array(*[F.lit(z) for z in range(low, high + 1)])))
+    coarser = lambda c: F.floor(F.col(c) / F.pow(F.lit(2.0), high - F.col("zoom"))).cast("long").alias(f"tile_{c}")
+    tile = ["zoom", "tile_x", "tile_y"]
+    return (levels.groupBy("zoom", coarser("x"), coarser("y"), "id").agg(F.sum("reports").alias("reports"), F.sum("kph").alias("kph"))
+            .groupBy(*tile).agg(F.sum("reports").alias("reports"), F.count("*").alias("vehicles"),
+                                (F.sum("kph") / F.sum("reports")).alias("avg_kph")))

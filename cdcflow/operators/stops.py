@@ -140,3 +140,35 @@ def schedule_adherence(calls: DataFrame, register: DataFrame, df: DataFrame, ear
     return placed.join(arrivals, "call_id", "left").select(
         "call_id", "id", "routeId", "stop_id", "planned_time", "arrival_time", delay.alias("delay_seconds"),
         status.alias("status"))
+
+
+def legs(arrivals: DataFrame, max_seconds: int = 1800) -> DataFrame:
+    """Pairs of calls that a vehicle makes one after the other on a route, planned at most `max_seconds` apart.
+
+    `arrivals` is what `schedule_adherence` gives; the earlier call's columns have the prefix `prev_`.
+    """
+    pairs = with_previous(arrivals, ["id", "routeId"], ["planned_time", "call_id"],
+                          ["call_id", "stop_id", "planned_time", "arrival_time"], time="planned_time")
+    apart = F.unix_micros("planned_time") - F.unix_micros("prev_planned_time")
+    return pairs.where(apart <= max_seconds * 1_000_000).drop("_bucket")
+
+
+def running_times(pairs: DataFrame) -> DataFrame:
+    """Planned and real running times between neighbouring stops, over the legs whose calls were both made."""
+    seconds = lambda c: (F.unix_micros(c) - F.unix_micros(f"prev_{c}")) / F.lit(1_000_000.0)
+    return (pairs.where(F.col("arrival_time").isNotNull() & F.col("prev_arrival_time").isNotNull())
+            .groupBy("routeId", F.col("prev_stop_id").alias("from_stop_id"), F.col("stop_id").alias("to_stop_id"))
+            .agg(F.count("*").alias("runs"), F.avg(seconds("planned_time")).alias("planned_seconds"),
+                 F.avg(seconds("arrival_time")).alias("running_seconds"), F.median(seconds("arrival_time")).alias("median_seconds")))
+
+
+def forecast_arrivals(pairs: DataFrame, model: DataFrame) -> DataFrame:
+    """When each vehicle that has made a call will reach its next one: after the usual running
+    time of that leg in `model` (see `running_times`), or the planned one where it has none."""
+    known = model.select("routeId", F.col("from_stop_id").alias("prev_stop_id"), F.col("to_stop_id").alias("stop_id"), "median_seconds")
+    planned = (F.unix_micros("planned_time") - F.unix_micros("prev_planned_time")) / F.lit(1_000_000.0)
+    after = F.greatest(F.lit(0.0), F.coalesce("median_seconds", planned))
+    made = pairs.where(F.col("prev_arrival_time").isNotNull()).join(known, ["routeId", "prev_stop_id", "stop_id"], "left")
+    return made.select("call_id", F.col("prev_arrival_time").alias("made_at"),
+                       F.timestamp_micros(F.unix_micros("prev_arrival_time") + (after * 1_000_000).cast("long")).alias("forecast_time"),
+                       "planned_time", "arrival_time")

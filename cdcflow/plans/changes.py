@@ -151,3 +151,10 @@ def point_in_time_state(spark: SparkSession, folder: str, as_of: str = "2024-03-
     cutoff = F.unix_millis(F.to_timestamp(F.lit(as_of)))
     d = decoded(spark, folder).where(F.col("source_ts_ms") < cutoff)
     return cl.latest_change_state(d)
+
+
+def fleet_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each fleet vehicle with the period in which it held."""
+    fleet = schemas.FLEET_SCHEMA
+    changes = decode_changes(read_table(spark, folder, "fleet_changes"), row=fleet, key="vehicle_no", required=[], direction=None)
+    return cl.record_history(changes.where("reason = 'ok'"), "vehicle_no", fleet.names[1:])

@@ -335,3 +335,20 @@ LIVE_ROUTE_DASHBOARD_SQL = f"""
 SELECT routeid, date_trunc('hour', event_time) AS hour, count(*) AS reports, count(DISTINCT id) AS vehicles, avg(kph) AS avg_kph
 FROM ({CDC_STREAM_MIRROR_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL
 """
+
+FLEET_HISTORY_SQL = """
+WITH j AS (SELECT CAST(decode(value) AS JSON) AS js FROM fleet_changes WHERE value IS NOT NULL AND json_valid(decode(value))),
+c AS (SELECT DISTINCT js->>'$.payload.op' AS op, js->'$.payload.source' AS src,
+             CASE WHEN js->>'$.payload.op' = 'd' THEN js->'$.payload.before' ELSE js->'$.payload.after' END AS img FROM j),
+r AS (SELECT op, img, epoch_ms(CAST(src->>'ts_ms' AS BIGINT)) AS valid_from,
+             lead(epoch_ms(CAST(src->>'ts_ms' AS BIGINT))) OVER w AS valid_to, lead(op) OVER w IS NULL AS is_current,
+             count(*) FILTER (WHERE op <> 'd') OVER (w ROWS UNBOUNDED PRECEDING) AS version
+      FROM c WHERE op IN ('c', 'r', 'u', 'd') AND img->>'vehicle_no' IS NOT NULL
+      WINDOW w AS (PARTITION BY CAST(img->>'vehicle_no' AS BIGINT) ORDER BY CAST(src->>'server_id' AS BIGINT), src->>'file',
+                   CAST(src->>'pos' AS BIGINT), CAST(src->>'row' AS INT)))
+SELECT CAST(img->>'vehicle_no' AS BIGINT) AS vehicle_no, CAST(version AS INT) AS version, valid_from, valid_to, is_current,
+       img->>'plate' AS plate, img->>'depot' AS depot, CAST(img->>'seats' AS BIGINT) AS seats,
+       CAST(img->>'length_m' AS DOUBLE) AS length_m, CAST(img->>'electric' AS BOOLEAN) AS electric, img->>'note' AS note,
+       CAST(img->>'changed_at' AS BIGINT) AS changed_at, img->>'ramp' AS ramp
+FROM r WHERE op <> 'd'
+"""

@@ -74,3 +74,16 @@ SELECT row_number() OVER (ORDER BY fetched_at, path, position) AS record_id, id,
 FROM feed WHERE id IS NOT NULL AND routeId IS NOT NULL AND secsSinceReport IS NOT NULL AND kph IS NOT NULL
   AND lat IS NOT NULL AND lon IS NOT NULL
 """
+
+FEED_STREAM_INGEST_SQL = f"""WITH {_TYPED},
+f AS ({FEED_PARSE_FAILURES_SQL}),
+c AS (SELECT *, id IS NOT NULL AND routeId IS NOT NULL AND secsSinceReport IS NOT NULL AND kph IS NOT NULL
+        AND lat IS NOT NULL AND lon IS NOT NULL AS complete FROM typed),
+n AS (SELECT path, count(*) FILTER (WHERE complete) AS appended, count(*) FILTER (WHERE NOT complete) AS skipped FROM c GROUP BY 1),
+s AS (SELECT date_trunc('hour', fetched_at) AS hour, count(DISTINCT id) AS vehicles FROM c WHERE complete GROUP BY 1)
+SELECT date_trunc('hour', p.fetched_at) AS hour, count(*) AS responses, count(f.path) AS failed,
+       CAST(coalesce(sum(appended), 0) AS BIGINT) AS appended, CAST(coalesce(sum(skipped), 0) AS BIGINT) AS skipped,
+       coalesce(any_value(vehicles), 0) AS vehicles
+FROM (SELECT DISTINCT path, fetched_at FROM feed_responses) p LEFT JOIN f USING (path) LEFT JOIN n USING (path)
+LEFT JOIN s ON s.hour = date_trunc('hour', p.fetched_at) GROUP BY 1
+"""

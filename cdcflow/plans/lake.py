@@ -12,6 +12,7 @@ from cdcflow.operators.decode import decode_changes
 from cdcflow.operators.dedup import deduplicate
 from cdcflow.session import read_table, reliable_checkpoint, work_path
 from cdcflow.sinks import catalog
+from cdcflow.sinks.clustered import read_window, write_clustered
 from cdcflow.sinks.lake_table import LakeTable
 
 TABLE = "lake_files"
@@ -102,3 +103,11 @@ def lake_retention_apply(spark: SparkSession, folder: str, keep: int = 2) -> Dat
     return lake_history.retention_report(stored, spark.createDataFrame(gone, "version long, routeid int"), before,
                                          table.snapshot(with_version=True).distinct(),
                                          table.all_versions(complete_only=False))
+
+
+def lake_map_window(spark: SparkSession, folder: str, lat: tuple = (45.66, 45.70), lon: tuple = (-73.80, -73.70),
+                    period: tuple = ("2024-03-11", "2024-03-18")) -> DataFrame:
+    """The lake's current rows stored by place and time, and those within a map window and a period."""
+    path = work_path(spark, "lake_map_window")
+    write_clustered(lake_current_rows(spark, folder), path)
+    return read_window(spark, path, {"lat": lat, "lon": lon, "event_time": period})

@@ -98,3 +98,8 @@ SELECT f.routeid, coalesce(g.folders, 0) AS folders_deleted, CAST(coalesce(g.row
        coalesce(cur.rows, 0) AS current_rows, true AS unchanged
 FROM f LEFT JOIN g ON f.routeid = g.routeid LEFT JOIN cur ON f.routeid = cur.routeid
 """
+
+LAKE_MAP_WINDOW_SQL = f"""
+SELECT * FROM ({LAKE_CURRENT_ROWS_SQL}) WHERE lat >= 45.66 AND lat < 45.70 AND lon >= -73.80 AND lon < -73.70
+  AND event_time >= TIMESTAMP '2024-03-11' AND event_time < TIMESTAMP '2024-03-18'
+"""

@@ -8,9 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.operators.ingest import encode_changes as encode
+from cdcflow.operators.ingest import encode_changes as encode, source_rows
 from cdcflow.plans.changes import decoded
-from cdcflow.plans.feed import read_feed_typed, source_rows
+from cdcflow.plans.feed import read_feed_typed
 from cdcflow.plans.reports import reports
 from cdcflow.session import read_table, work_path
 from cdcflow.sinks import catalog

@@ -101,3 +101,8 @@ def source_table_extract(spark: SparkSession, folder: str) -> DataFrame:
     work = work_path(spark, "source_extract")
     name = "source_extract_" + os.path.basename(work).rsplit("-", 1)[-1]
     return extract_source(spark, reports(spark, folder), f"{work}/lake", name)
+
+
+def map_tile_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Map layers from city to street level, in the tiles of web street maps."""
+    return dashboard.map_tiles(reports(spark, folder))

@@ -81,3 +81,11 @@ SELECT record_id, id, routeId AS routeid, directionId AS directionid, kph, CAST(
        secsSinceReport AS secssincereport, heading, lat, lon, leadingVehicleId AS leadingvehicleid, event_time
 FROM vehicle_reports
 """
+
+MAP_TILE_PYRAMID_SQL = """
+SELECT CAST(z AS INT) AS zoom, CAST(floor((lon + 180) / 360 * 2 ** z) AS BIGINT) AS tile_x,
+       CAST(floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * 2 ** z) AS BIGINT) AS tile_y,
+       count(*) AS reports, count(DISTINCT id) AS vehicles, avg(kph) AS avg_kph
+FROM vehicle_reports, range(10, 17) AS levels(z)
+WHERE lat BETWEEN -85.0511 AND 85.0511 AND lon >= -180 AND lon < 180 GROUP BY 1, 2, 3
+"""

@@ -67,3 +67,14 @@ SELECT c.call_id, c.id, c.routeId, c.stop_id, c.planned_time, a.arrival_time,
             ELSE 'arrived' END AS status
 FROM stop_calls c LEFT JOIN route_stops s ON s.stop_id = c.stop_id LEFT JOIN a ON a.call_id = c.call_id
 """
+
+RUNNING_TIMES_SQL = f"""
+WITH a AS ({SCHEDULE_ADHERENCE_SQL}),
+l AS (SELECT routeId, lag(stop_id) OVER w AS from_stop_id, stop_id AS to_stop_id,
+             epoch_us(planned_time) - epoch_us(lag(planned_time) OVER w) AS planned,
+             epoch_us(arrival_time) - epoch_us(lag(arrival_time) OVER w) AS running
+      FROM a WINDOW w AS (PARTITION BY id, routeId ORDER BY planned_time, call_id))
+SELECT routeId, from_stop_id, to_stop_id, count(*) AS runs, avg(planned) / 1e6 AS planned_seconds,
+       avg(running) / 1e6 AS running_seconds, median(running) / 1e6 AS median_seconds
+FROM l WHERE planned <= 1800e6 AND running IS NOT NULL GROUP BY ALL
+"""

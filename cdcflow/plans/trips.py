@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.operators import graph, sketches, stops, trajectories
 from cdcflow.plans.reports import reports
-from cdcflow.session import read_table
+from cdcflow.session import read_table, work_path
 
 
 def gps_glitches(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +104,26 @@ def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned call at a stop with the vehicle's actual arrival and delay."""
     return stops.schedule_adherence(read_table(spark, folder, "stop_calls"), read_table(spark, folder, "route_stops"),
                                     track_reports(spark, folder))
+
+
+def running_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned and real running times between neighbouring stops."""
+    return stops.running_times(stops.legs(schedule_adherence(spark, folder)))
+
+
+def arrival_forecast(spark: SparkSession, folder: str, since: str = "2024-03-08 00:00:00") -> DataFrame:
+    """When each vehicle that has made a call reaches its next one, learnt from the trips before `since`.
+
+    The learnt running times and the forecast's mean error, beside the timetable's,
+    are written under the work folder.
+    """
+    work = work_path(spark, "arrival_forecast")
+    calls, register, seen = read_table(spark, folder, "stop_calls"), read_table(spark, folder, "route_stops"), track_reports(spark, folder)
+    earlier = seen.where(F.col("event_time") < F.lit(since).cast("timestamp"))
+    stops.running_times(stops.legs(stops.schedule_adherence(calls, register, earlier))).write.parquet(f"{work}/model")
+    legs = stops.legs(schedule_adherence(spark, folder)).where(F.col("planned_time") >= F.lit(since).cast("timestamp"))
+    stops.forecast_arrivals(legs, spark.read.parquet(f"{work}/model")).write.parquet(f"{work}/forecast")
+    made = spark.read.parquet(f"{work}/forecast")
+    error = lambda c: F.avg(F.abs(F.unix_micros(c) - F.unix_micros("arrival_time")) / 1_000_000).alias(f"{c}_error")
+    made.agg(F.count("arrival_time").alias("arrived"), error("forecast_time"), error("planned_time")).write.parquet(f"{work}/error")
+    return made.select("call_id", "made_at", "forecast_time")
