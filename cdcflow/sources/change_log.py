@@ -7,8 +7,6 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow import schemas
-
 # Offsets per bucket when matching messages to offset ranges. A recorded
 # range expands to about (length / OFFSET_BUCKET + 1) bucket rows, which keeps
 # the range lookup an equi-join instead of a per-partition nested loop.
@@ -43,6 +41,8 @@ def read_change_stream(spark: SparkSession, format: str = "kafka", path: str | N
         if starting_at is not None:
             moment = datetime.datetime.fromisoformat(starting_at).replace(tzinfo=datetime.timezone.utc)
             options.setdefault("startingTimestamp", str(int(moment.timestamp() * 1000)))
+            # A partition with no message since then has nothing to read yet.
+            options.setdefault("startingOffsetsByTimestampStrategy", "latest")
         options.setdefault("startingOffsets", "earliest")
     elif starting_at is not None:
         raise ValueError("starting_at needs broker offsets; for landed files filter the replay instead")
@@ -52,8 +52,7 @@ def read_change_stream(spark: SparkSession, format: str = "kafka", path: str | N
     return reader.load(path) if path is not None else reader.load()
 
 
-def assign_batches(messages: DataFrame, offset_log: DataFrame, bucket: int = OFFSET_BUCKET,
-                   keep_empty: bool = False) -> DataFrame:
+def assign_batches(messages: DataFrame, offset_log: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Tags each message with the recorded micro-batch whose offset range holds it.
 
     offset_log has one row per (batch_id, partition) with the half-open range
@@ -100,6 +99,3 @@ def messages_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     s = starts.withColumnRenamed("partition", "_sp")
     return (messages.join(s, messages["partition"] == s["_sp"], "inner")
             .where(F.col("offset") >= F.col("start_offset")).drop("_sp", "start_offset"))
-
-
-MESSAGE_SCHEMA = schemas.MESSAGE_SCHEMA

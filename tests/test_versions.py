@@ -116,3 +116,9 @@ def test_a_column_that_changes_type_keeps_every_value(spark, scratch):
     every = {1: "40", 2: "7", 3: None, 4: "40.5", 6: "1.5", 8: "40 places", 5: "12"}
     for name, batches in {"three": [whole, half, text], "turned": [text, half, whole], "once": [whole + half + text]}.items():
         assert dict(run(batches, name).collect()) == every
+
+
+def test_a_bounded_read_of_the_topic(spark, scratch):
+    from cdcflow.sources.change_log import read_change_log
+    land(spark, f"{scratch}/topic", 0, [message(1, "c", None, {"code": 1, "yard": "A"}), None])
+    assert [r.offset for r in read_change_log(spark, "parquet", f"{scratch}/topic").orderBy("offset").collect()] == [0, 1]
