@@ -72,7 +72,8 @@ def plan_mix(df: DataFrame, weights: list[float], share: float = 1.5, most: floa
 def mix(df: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, key: str = "doc_id",
         text: str = "text", source: str = "source", seed: int = 1) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
-    rows = number_rows(df)
-    plan = plan_mix(rows, weights, share, most, key, text, source, seed, ["_row_id"])
-    taken = rows.join(plan.where(F.col("copies") > 0).select("_row_id", F.col("copies").alias("_copies")), "_row_id")
-    return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*df.columns)
+    rows = number_rows(df.select(F.struct("*").alias("row")), "id")
+    documents = rows.select("id", *[F.col("row")[c].alias(name) for c, name in ((key, "key"), (text, "text"), (source, "source"))])
+    plan = plan_mix(documents, weights, share, most, "key", seed=seed, keep=["id"]).where(F.col("copies") > 0)
+    taken = rows.join(plan.select("id", "copies"), "id")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

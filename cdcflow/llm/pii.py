@@ -89,25 +89,27 @@ def score_values(mentions: DataFrame, rounds: int = 3, least_known: int = 4) ->
 def find_personal_data(df: DataFrame, text: str = "text", keep: list[str] | None = None,
                        confident: float = 0.8) -> DataFrame:
     """Each row's kept columns with its spans `found` by form and `added` from context."""
-    keep = df.columns if keep is None else keep
-    whole = F.coalesce(F.col(text), F.lit(""))
-    rows = df.select(*[F.col(c) for c in keep], whole.alias("_text"), by_form(whole).alias("_found"))
-    rows = rows.withColumn("_likely", spans.outside(likely(F.col("_text")), F.col("_found")))
+    kept = F.struct(*[F.col(c) for c in (df.columns if keep is None else keep)], F.lit(0).alias("_"))
+    whole = df.select(kept.alias("kept"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = whole.select("kept", "text", by_form(F.col("text")).alias("found"))
+    rows = rows.withColumn("likely", spans.outside(likely(F.col("text")), F.col("found")))
     rows = reliable_checkpoint(rows.select(
-        *keep, F.monotonically_increasing_id().alias("row"), F.col("_found").alias("found"),
-        _with_context(F.col("_text"), F.concat("_found", "_likely")).alias("mentions")))
+        "kept", F.monotonically_increasing_id().alias("row"), "found",
+        _with_context(F.col("text"), F.concat("found", "likely")).alias("mentions")))
     mentions = rows.select("row", F.inline("mentions"))
     learnt = score_values(mentions).where(F.col("score") >= confident)
     best = learnt.groupBy("value").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
     added = mentions.where("kind < 0").drop("kind").join(best, "value")
-    return spans.with_added(rows.drop("mentions"), added).withColumn("added", spans.widest(F.col("added"))).drop("row")
+    found = spans.with_added(rows.drop("mentions"), added)
+    columns = [F.col("kept")[c].alias(c) for c in (df.columns if keep is None else keep) if c not in ("found", "added")]
+    return found.select(*columns, "found", spans.widest(F.col("added")).alias("added"))
 
 
 def mask_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows with all personal data in their text replaced by its kind, as in [EMAIL]."""
-    marked = df.withColumn("_print", F.xxhash64(text))
-    found = find_personal_data(marked.select(key, "_print", text), text, [key, "_print"])
-    found = found.select(key, "_print", F.concat("found", "added").alias("_spans")).where(F.size("_spans") > 0)
-    masked = join_rows(marked, found.dropDuplicates([key, "_print"]), [key, "_print"], "left")
-    return masked.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(
-        spans.mask(F.col(text), F.col("_spans"), KINDS))).select(*df.columns)
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("print"))
+    found = find_personal_data(rows.select("key", "print", "text"), "text", ["key", "print"])
+    found = found.select("key", "print", F.concat("found", "added").alias("spans")).where(F.size("spans") > 0)
+    masked = join_rows(rows, found.dropDuplicates(["key", "print"]), ["key", "print"], "left")
+    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(spans.mask(F.col("text"), F.col("spans"), KINDS))
+    return masked.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns])

@@ -68,7 +68,7 @@ def find_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source
     whole = F.coalesce(F.col(text), F.lit(""))
     held_by = F.xxhash64(F.lit(1), repository)
     rows = number_rows(df.select(
-        *[F.col(c) for c in keep], held_by.alias("_repository"),
+        F.struct(*[F.col(c) for c in keep], F.lit(0).alias("_")).alias("kept"), held_by.alias("_repository"),
         F.when(F.col(owner).isNull(), held_by).otherwise(F.xxhash64(F.lit(2), owner)).alias("_owner"),
         whole.alias("_text"), by_form(whole).alias("found")), "row")
     known = rows.select("row", "_repository", "_owner", F.inline("found")).select(
@@ -95,4 +95,5 @@ def find_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source
     of_row = known.join(counts, "secret").groupBy("row").agg(
         F.count_if("is_live").alias("live"), F.count_if(~F.col("is_live")).alias("shared"))
     out = spans.with_added(rows.drop("_repository", "_owner", "_text"), added).join(of_row, "row", "left")
-    return out.drop("row").fillna(0, ["live", "shared"])
+    made = ["found", "added", "live", "shared"]
+    return out.fillna(0, ["live", "shared"]).select(*[F.col("kept")[c].alias(c) for c in keep if c not in made], *made)

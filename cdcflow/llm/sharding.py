@@ -9,6 +9,7 @@ one row.
 Documents without a source form a source of their own, and null texts are kept
 like any others. Repeated rows are rows like any others, as long as their keys
 differ; rows that repeat a key too are placed next to each other in some order.
+Other columns are kept, but for any named shard or slot.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ from cdcflow.llm.ranking import add_position
 
 def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", source: str = "source", seed: int = 1) -> DataFrame:
     """Adds each row's `shard`, from 0, and its `slot` there, from 0 without gaps."""
-    shuffled = df.withColumn("_shuffle", F.xxhash64(F.col(key), F.lit(seed)))
-    placed = add_position(shuffled, [source, "_shuffle", key], "_in_source")
-    sources = placed.groupBy(F.col(source).alias("_source")).agg(F.count("*").alias("_rows"),
-                                                                 F.min("_in_source").alias("_first"))
-    sources = sources.withColumn("_total", F.sum("_rows").over(Window.partitionBy()))  # one row per source
-    spread = placed.join(sources, F.col(source).eqNullSafe(F.col("_source"))).withColumn(
-        "_fraction", (F.col("_in_source") - F.col("_first") + 0.5) / F.col("_rows"))
-    line = add_position(spread.drop("_in_source", "_first", "_rows", "_source"), ["_fraction", "_shuffle", key], "_line")
-    cut = line.withColumn("shard", F.expr(f"_line * {shards} div _total").cast("int"))
-    return cut.withColumn("slot", F.expr(f"_line - (shard * _total + {shards - 1}) div {shards}")).drop(
-        "_shuffle", "_fraction", "_total", "_line")
+    # All input columns stand in one struct, so that no name can clash.
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(source).alias("source"),
+                     F.xxhash64(F.col(key), F.lit(seed)).alias("shuffle"))
+    placed = add_position(rows, ["source", "shuffle", "key"], "in_source")
+    sources = placed.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("rows"), F.min("in_source").alias("first"))
+    sources = sources.withColumn("total", F.sum("rows").over(Window.partitionBy()))  # one row per source
+    spread = placed.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", "key", "shuffle", "total", ((F.col("in_source") - F.col("first") + 0.5) / F.col("rows")).alias("fraction"))
+    line = add_position(spread, ["fraction", "shuffle", "key"], "line")
+    cut = line.withColumn("shard", F.expr(f"line * {shards} div total").cast("int"))
+    slot = F.expr(f"line - (shard * total + {shards - 1}) div {shards}").alias("slot")
+    return cut.select(*[F.col("row")[c].alias(c) for c in df.columns if c not in ("shard", "slot")], "shard", slot)

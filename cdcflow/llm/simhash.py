@@ -170,7 +170,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                          max_bits: int = 4) -> DataFrame:
     """The documents without near-duplicates: exactly one row of each group stays, one with the smallest key."""
-    rows = number_rows(df)
-    groups = _grouped(rows, key, text, shingle, max_bits, ["_row_id"])
-    first = groups.groupBy("_group").agg(F.min(F.struct(F.col(key).isNull(), key, "_row_id")).alias("_first"))
-    return rows.join(first.select("_first._row_id"), "_row_id", "left_semi").select(*df.columns)
+    rows = number_rows(df.select(F.struct("*").alias("row")), "id")
+    groups = _grouped(rows.select("id", F.col("row")[key].alias("key"), F.col("row")[text].alias("text")),
+                      "key", "text", shingle, max_bits, ["id"])
+    first = groups.groupBy("_group").agg(F.min(F.struct(F.col("key").isNull(), "key", "id")).alias("first"))
+    return rows.join(first.select("first.id"), "id", "left_semi").select("row.*")
