@@ -42,10 +42,12 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
              .where(F.length("line") >= min_length)
              .select("id", "document", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")))
     # Spark counts distinct documents in two steps, the first spread over lines and documents.
-    shared = (lines.groupBy("a", "b")
+    # They are written, as a join can only split a very common line over tasks if it
+    # does not share its shuffle with the count.
+    shared = written(lines.groupBy("a", "b")
               .agg((F.count_distinct("document") + F.max(F.col("document").isNull().cast("int"))).alias("documents"),
                    F.max("document").alias("keeper"))
-              .where(F.col("documents") >= min_documents).select("a", "b", "keeper"))
+              .where(F.col("documents") >= min_documents).select("a", "b", "keeper"), "shared-lines")
     dropped = (lines.join(shared, ["a", "b"]).where(~F.col("document").eqNullSafe(F.col("keeper")))
                .groupBy("id").agg(F.collect_list("at").alias("dropped")))
     # explode(array(...)) cuts each text once, not once for each line that is picked.
