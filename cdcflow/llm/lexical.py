@@ -111,7 +111,8 @@ def _entries(df: DataFrame, key: str, text: str, numbers: dict[bytes, int]) -> D
         return pa.StructArray.from_arrays([pa.array(lengths, pa.int64()), column(numbers), column(counts)],
                                           ["length", "terms", "counts"])
 
-    return written(df.select(F.col(key).alias("key"), found(text).alias("of")).select("key", "of.*")
+    # Behind explode(array(...)), texts are read once for both the filter and the result.
+    return written(df.select(F.col(key).alias("key"), F.explode(F.array(found(text))).alias("of")).select("key", "of.*")
                    .where("length > 0"), "entries")
 
 
