@@ -215,11 +215,10 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
         bpe = encoder(vocabulary.value)
         rows = [bpe.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0] + [len(row) // 4 for row in rows]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+        return pa.ListArray.from_arrays(ends, flat)
 
-    # Behind explode(array(...)), the ids are made once however often they are used.
-    others = [c for c in df.columns if c != ids]
-    return df.select(*others, F.explode(F.array(token_ids(F.col(text)))).alias(ids))
+    return df.withColumn(ids, token_ids(F.col(text)))
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

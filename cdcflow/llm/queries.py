@@ -37,7 +37,9 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encodes and decodes every document: its number of tokens, and digests of the ids and of the decoded text."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     tokens = bpe.encode(documents, vocabulary_path())
-    decoded = bpe.decode(tokens.select("doc_id", "token_ids"), vocabulary_path())
+    # Behind explode(array(...)), the ids are made once for both the digest and the decoding.
+    tokens = tokens.select("doc_id", F.explode(F.array("token_ids")).alias("token_ids"))
+    decoded = bpe.decode(tokens, vocabulary_path())
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
