@@ -35,7 +35,7 @@ PIECES = re.compile(rf" ?[{LETTERS}]+| ?[{NUMBERS}]+|'(?:[stmd]|re|ve|ll)| ?[^{S
 OTHER_CHARACTERS = re.compile("[^\0-ɏ]")
 # Pieces remembered by one worker process in each of two generations, the longest
 # piece worth it, and the token pairs remembered.
-KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 250_000, 40, 300_000
+KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 150_000, 40, 250_000
 # Ids decoded at once: the steps need about a hundred bytes for each.
 DECODED_IDS = 1 << 18
 
@@ -110,7 +110,8 @@ class PrefixEncoder:
         self.sizes = np.array([len(t) for t in in_order])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.known = Remembered(self.encode_piece, KNOWN_PIECES, KNOWN_LENGTH)
-        self.pairs: dict[tuple[int, int], bool] = {}
+        # Whether two tokens fit, by left * len(sizes) + right: one number takes half the memory of a pair.
+        self.pairs: dict[int, bool] = {}
 
     def _border(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols that stand at one end of a token while it is built, each
@@ -144,15 +145,16 @@ class PrefixEncoder:
             return array("i", [self.ids[text]]).tobytes()
         # last[i]: the last token of the prefix that ends with byte i; last[-1] stands for the empty prefix.
         last, size = [None] * len(text) + [-1], [0] * len(text)
-        pairs = self.pairs
+        pairs, many = self.pairs, len(self.sizes)
         for end, (token, length) in self.ending.iter(text):
             if last[end] is None:
-                pair = (last[end - length], token)
+                left = last[end - length]
+                pair = left * many + token
                 fits = pairs.get(pair)
                 if fits is None:
                     if len(pairs) >= KNOWN_PAIRS:
                         pairs.clear()
-                    fits = pairs[pair] = pair[0] < 0 or self.fit(*pair)
+                    fits = pairs[pair] = left < 0 or self.fit(left, token)
                 if fits:
                     last[end], size[end] = token, length
         out, end = [], len(text) - 1
@@ -176,16 +178,16 @@ class PrefixEncoder:
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts of several runs of ids; the i-th ends before ids[ends[i]]."""
-        cuts, parts, done = np.zeros(len(ends) + 1, np.int64), [], 0
-        for at in range(0, len(ids), DECODED_IDS):
-            some = ids[at:at + DECODED_IDS]
+        slices = [ids[at:at + DECODED_IDS] for at in range(0, len(ids), DECODED_IDS)]
+        data = np.empty(sum(int(self.sizes[some].sum()) for some in slices), np.uint8)
+        cuts, at, done = np.zeros(len(ends) + 1, np.int64), 0, 0
+        for some in slices:
             sizes = self.sizes[some]
             to = np.cumsum(sizes)
-            parts.append(self.pool[np.repeat(self.starts[some] - to + sizes, sizes) + np.arange(to[-1])])
+            data[done:done + to[-1]] = self.pool[np.repeat(self.starts[some] - to + sizes, sizes) + np.arange(to[-1])]
             first, last = np.searchsorted(ends, [at, at + len(some)], "right")
             cuts[first + 1:last + 1] = done + to[ends[first:last] - at - 1]
-            done += int(to[-1])
-        data = np.concatenate([self.pool[:0], *parts])
+            at, done = at + len(some), done + int(to[-1])
         texts = pa.StringArray.from_buffers(len(ends), pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
         try:
             texts.validate(full=True)
@@ -213,10 +215,12 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         bpe = encoder(vocabulary.value)
-        rows = [bpe.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0] + [len(row) // 4 for row in rows]).astype(np.int32)
-        flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
-        return pa.ListArray.from_arrays(ends, flat)
+        found, ends = bytearray(), [0]
+        for t in texts:
+            found += bpe.encode(t.as_py() or "")
+            ends.append(len(found) // 4)
+        flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     return df.withColumn(ids, token_ids(F.col(text)))
 
