@@ -33,6 +33,7 @@ import re
 from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,26 +133,42 @@ class LakeTable:
     def is_complete(self, version: int) -> bool:
         return self._exists(f"{self.version_path(version)}/_SUCCESS")
 
+    def _marked(self, folders: str) -> list[str]:
+        """Paths below the table of the folders that match a pattern and hold a commit marker."""
+        fs, jvm = self._fs()
+        depth = folders.count("/") + 1
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folders}/_SUCCESS"))
+        return ["/".join(f.getPath().toString().split("/")[-depth - 1:-1]) for f in found or []]
+
     def versions(self, complete_only: bool = True) -> list[int]:
-        out = []
-        for name in self._list(self.path):
-            if name.startswith("version="):
-                v = int(name.split("=", 1)[1])
-                if not complete_only or self.is_complete(v):
-                    out.append(v)
-        return sorted(out)
+        names = self._marked("version=*") if complete_only else self._list(self.path)
+        return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("version="))
 
-    def _leaf_folders(self, base: str, level: int = 0) -> list[str]:
-        col = self.partitions[level]
-        out = []
-        for name in self._list(base):
-            if not name.startswith(f"{col}="):
-                continue
-            if level + 1 < len(self.partitions):
-                out.extend(f"{name}/{sub}" for sub in self._leaf_folders(f"{base}/{name}", level + 1))
-            else:
-                out.append(name)
-        return out
+    def _stored_folders(self) -> list[tuple[int, str]]:
+        """(version, folder) of every partition folder with files, complete or not.
+
+        Spark's file index finds the files; it lists the folders of a large
+        table in parallel, as a job.
+        """
+        if not self._exists(self.path):
+            return []
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path).inputFiles()
+        depth = len(self.partitions)
+        # .../version=3/routeid=192/part-0.parquet
+        paths = {tuple(unquote(file).split("/")[-depth - 2:-1]) for file in files}
+        return sorted((int(version.split("=", 1)[1]), "/".join(rest)) for version, *rest in paths
+                      if version.startswith("version=") and len(rest) == depth
+                      and all(name.startswith(f"{c}=") for name, c in zip(rest, self.partitions)))
+
+    def _folders(self) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+        """The stored folders that are complete, and those that are not."""
+        stored, whole = self._stored_folders(), set(self.versions())
+        marked: set[str] = set()
+        if others := sorted({v for v, _ in stored} - whole):
+            versions = ",".join(map(str, others))
+            marked = set(self._marked("/".join([f"version={{{versions}}}", *[f"{c}=*" for c in self.partitions]])))
+        complete = [(v, rel) for v, rel in stored if v in whole or f"version={v}/{rel}" in marked]
+        return complete, sorted(set(stored) - set(complete))
 
     def folders(self) -> list[tuple[int, str]]:
         """(version, folder) of every complete partition folder; the folder is the
@@ -160,13 +177,7 @@ class LakeTable:
         A folder is complete when its version carries the commit marker, or
         when the folder itself does (a lake written one partition at a time).
         """
-        out = []
-        for v in self.versions(complete_only=False):
-            whole = self.is_complete(v)
-            for rel in self._leaf_folders(self.version_path(v)):
-                if whole or self._exists(f"{self.version_path(v)}/{rel}/_SUCCESS"):
-                    out.append((v, rel))
-        return out
+        return self._folders()[0]
 
     def partition_values(self) -> list[tuple[int, str]]:
         """(version, partition value) of complete folders of a one-level table."""
@@ -195,18 +206,13 @@ class LakeTable:
         older than the partition's newest complete folder. Listing only; the
         caller decides when to delete them."""
         complete: dict[str, list[int]] = {}
-        for v, rel in self.folders():
+        whole, unfinished = self._folders()
+        for v, rel in whole:
             complete.setdefault(rel, []).append(v)
         out = []
         for rel, vs in complete.items():
             out.extend(f"{self.version_path(v)}/{rel}" for v in sorted(vs, reverse=True)[keep:])
-        for v in self.versions(complete_only=False):
-            if self.is_complete(v):
-                continue
-            for rel in self._leaf_folders(self.version_path(v)):
-                newest = max(complete.get(rel, [-1]))
-                if v < newest and not self._exists(f"{self.version_path(v)}/{rel}/_SUCCESS"):
-                    out.append(f"{self.version_path(v)}/{rel}")
+        out.extend(f"{self.version_path(v)}/{rel}" for v, rel in unfinished if v < max(complete.get(rel, [-1])))
         return sorted(out)
 
     def drop_expired(self, keep: int = 2) -> list[str]:

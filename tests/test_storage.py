@@ -3,10 +3,11 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdcflow.plans import lake, trips
 from cdcflow.sinks.clustered import files_of, read_window, write_clustered
-from cdcflow.sinks.lake_table import LakeTable
+from cdcflow.sinks.lake_table import LakeTable, folder_value
 from cdcflow.sinks.repair import differing_ranges, repair
 from test_table_life import report, reports
 
@@ -42,6 +43,28 @@ def test_repair_rewrites_only_what_differs(spark, scratch):
     assert not any(r.rewritten for r in repair(table, source, 10).collect()) and table.versions() == [0, 1]
 
 
+def test_the_listing_finds_every_complete_folder(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("line", T.StringType())])
+    lines = [None, "a/b", "50%", "x y", "ü", "{1}", *map(str, range(60))]
+    rows = spark.createDataFrame(list(enumerate(lines)), schema)
+    table = LakeTable(spark, f"{scratch}/lake", schema, key="id", partition="line", key_range=10)
+    assert table.folders() == [] and table.versions() == []
+    for version in range(3):
+        table.write_version(rows, version)
+    names = {f"line={folder_value(line)}/key_range={i // 10}" for i, line in enumerate(lines)}
+    assert table.folders() == sorted((v, name) for v in range(3) for name in names)
+    # The last version loses its marker, as if its writer had died, but one of its folders has its own.
+    folder = f"{scratch}/lake/version=2".removeprefix("file:")
+    os.remove(f"{folder}/_SUCCESS")
+    own = f"line={folder_value('a/b')}/key_range=0"
+    open(f"{folder}/{own}/_SUCCESS", "w").close()
+    table.refresh()
+    assert table.versions() == [0, 1] and table.versions(complete_only=False) == [0, 1, 2]
+    assert table.current_folders() == {name: 2 if name == own else 1 for name in names}
+    assert sorted(table.snapshot().collect(), key=lambda r: r.id) == rows.orderBy("id").collect()
+    assert table.expired_folders(keep=2) == [f"{table.path}/version=0/{own}"]
+
+
 def test_forecasts_beat_the_timetable(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     forecast = trips.arrival_forecast(spark, folder)
