@@ -31,7 +31,7 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 LIKELY = r"(?<!\S)(?:(?:[^\s0-9]*+[0-9]){5}(?:\S*[\p{L}\p{N}])?|[^\s@]++@\S*[\p{L}\p{N}])"
 # Groups of digits that spaces, brackets, dots or hyphens join.
 GROUPS = r"""(?<![^\s"'(\[{<:])\(?[0-9]{1,5}(?:[\x20().-]{1,3}[0-9]{2,5}){1,5}(?=\p{P}*+(?!\S))"""
-BEFORE = 80  # characters in which the two words before a value are sought
+BEFORE = 80  # characters before a value that make its context
 
 
 def by_form(text: Column) -> Column:
@@ -47,20 +47,22 @@ def by_form(text: Column) -> Column:
 def likely(text: Column) -> Column:
     """Spans that may be identifiers of any form. A number in groups may hold shorter ones."""
     groups = F.filter(spans.find(text, -1, GROUPS), lambda s: F.regexp_count(s["value"], F.lit("[0-9]")) >= 5)
-    return F.array_distinct(F.concat(spans.find(text, -1, LIKELY), groups))
+    return spans.distinct(F.concat(spans.find(text, -1, LIKELY), groups))
 
 
 def _with_context(text: Column, found: Column) -> Column:
     """Adds to each span the two words before it, in lower case and without punctuation.
 
-    The start of the text stands for a word, so one word is enough there."""
-    def words(s: Column) -> Column:
-        before = F.substr(text, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(BEFORE)))
+    The start of the text stands for a word, so one word is enough there. Of very long words the last letters count."""
+    def words(pieces: Column, s: Column) -> Column:
+        before = spans.cut(pieces, F.greatest(s["start"] - BEFORE, F.lit(0)), s["start"])
         before = F.concat(F.when(s["start"] <= BEFORE, "| ").otherwise(""), before)
-        last = F.regexp_extract(before, r"(\S++\s++\S++)\s*+$", 1)
+        last = F.regexp_extract(before, r"((?:\S++\s++)?\S++)\s*+$", 1)
         return F.trim(F.regexp_replace(F.lower(last), r"[^\p{L}]+", " "))
-    return F.transform(found, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                                                 F.lower(s["value"]).alias("value"), words(s).alias("context")))
+
+    return spans.let(spans.blocks(text), lambda pieces: F.transform(found, lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value"),
+        words(pieces, s).alias("context"))))
 
 
 def score_values(mentions: DataFrame, rounds: int = 3, least_known: int = 4) -> DataFrame:

@@ -28,9 +28,8 @@ ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f](?<![0-9a-f][0-9a-f])[0-9a-f]{23,}+"
 LEAST = 6  # characters of a secret
 # Where a bare credential may stand: a whole run of its characters, a part between = and /, or all that follows a =.
-BARE = [(r"[A-Za-z0-9+/_.=-]{6,}+", 0), (r"[A-Za-z0-9+_.-]{6,}+", 0), (r"=([A-Za-z0-9+/_.=-]{6,}+)", 1)]
+BARE = [r"[A-Za-z0-9+/_.=-]{6,}+", r"[A-Za-z0-9+_.-]{6,}+", r"(?<==)[A-Za-z0-9+/_.=-]{6,}+"]
 EDGE = "./=_-"
-BEFORE, AFTER = r"(?<![A-Za-z0-9+][._-]{0,8})", r"(?![._-]*+[A-Za-z0-9+])"
 
 
 def credential(kind: Column, value: Column) -> Column:
@@ -44,6 +43,14 @@ def core(value: Column) -> Column:
     return F.when(F.length(inner) >= LEAST, inner).otherwise(value)
 
 
+def core_span(span: Column) -> Column:
+    """The span of a word's core."""
+    value = core(span["value"])
+    cut = F.when(value == span["value"], 0).otherwise(F.length(span["value"]) - F.length(F.ltrim(span["value"], F.lit(EDGE))))
+    start = span["start"] + cut
+    return F.struct(span["kind"].alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+
 def by_form(text: Column) -> Column:
     assigned = F.filter(spans.find(text, 0, ASSIGN), lambda s: F.length(credential(s["kind"], s["value"])) >= LEAST)
     return F.concat(assigned, spans.find(text, 1, ACCESS), spans.find(text, 2, HEX))
@@ -75,7 +82,7 @@ def find_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source
         "row", "_repository", "_owner", F.xxhash64(core(credential(F.col("kind"), F.col("value")))).alias("secret"))
 
     # Nearly every word may be a bare credential, so words meet the known secrets before anything is shuffled.
-    words = F.concat(*[F.regexp_extract_all("_text", F.lit(p), F.lit(group)) for p, group in BARE])
+    words = F.concat(*[F.regexp_extract_all("_text", F.lit(p), F.lit(0)) for p in BARE])
     bare = rows.select("row", "_repository", "_owner", F.explode(F.array_distinct(words)).alias("word"))
     bare = bare.select("row", "_repository", "_owner", core(F.col("word")).alias("value"))
     bare = reliable_checkpoint(bare.withColumn("secret", F.xxhash64("value")).join(
@@ -86,14 +93,13 @@ def find_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source
     is_live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     counts = reliable_checkpoint(ownership(holders[0].union(holders[1])).select("secret", is_live.alias("is_live")))
 
-    longest_first = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("size"), "value"))))
-    quoted = F.transform(longest_first, lambda v: F.concat(F.lit(r"\Q"), v["value"], F.lit(r"\E")))
-    patterns = bare.join(counts.where("is_live"), "secret").groupBy("row").agg(
-        F.concat(F.lit(BEFORE + "(?:"), F.array_join(quoted, "|"), F.lit(")" + AFTER)).alias("_pattern"))
-    added = rows.join(patterns, "row").select("row", F.inline(spans.outside(
-        spans.find(F.col("_text"), 0, F.col("_pattern")), F.col("found"))))
+    live = bare.join(counts.where("is_live"), "secret").select("row", "value").distinct()
+    places = rows.join(live, "row", "left_semi").select(
+        "row", F.inline(F.concat(*[spans.find(F.col("_text"), 0, p) for p in BARE])))
+    added = places.select("row", F.inline(F.array(core_span(F.struct("kind", "start", "value"))))).join(live, ["row", "value"])
     of_row = known.join(counts, "secret").groupBy("row").agg(
         F.count_if("is_live").alias("live"), F.count_if(~F.col("is_live")).alias("shared"))
     out = spans.with_added(rows.drop("_repository", "_owner", "_text"), added).join(of_row, "row", "left")
+    out = out.withColumn("added", spans.widest(spans.outside(F.col("added"), F.col("found"))))
     made = ["found", "added", "live", "shared"]
     return out.fillna(0, ["live", "shared"]).select(*[F.col("kept")[c].alias(c) for c in keep if c not in made], *made)

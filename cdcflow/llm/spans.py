@@ -7,6 +7,8 @@ exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +16,53 @@ SPAN = "struct<kind:int,start:int,end:int,value:string>"
 NONE = f"array<{SPAN}>"
 
 
-def find(text: Column, kind: int, pattern: str | Column) -> Column:
+POWERS = [1 << i for i in range(31)]
+BLOCK = 512  # characters
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once even where inner functions use it for every entry."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array, each pass reaching twice as far back as the one before.
+
+    `combine` takes what came before, which is null at the beginning, and the entry.
+    """
+    def reach(done: Column, by: Column) -> Column:
+        return F.transform(done, lambda x, i: combine(F.get(done, i - by), x))
+
+    return let(values, lambda v: F.aggregate(F.filter(F.lit(POWERS), lambda by: by < F.size(v)), v, reach))
+
+
+def find(text: Column, kind: int, pattern: str) -> Column:
     """All matches of a Java regular expression, leftmost first and without overlap.
 
-    The text between matches gives their positions: each starts where the
-    lengths so far end.
+    The text between matches gives their positions: each ends where the lengths so far do.
     """
-    pattern = F.lit(pattern)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    steps = F.slice(F.arrays_zip(hits.alias("hit"), F.split(text, pattern, -1).alias("gap")), F.lit(1), F.size(hits))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(NONE).alias("spans"))
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern, -1).alias("gaps"))
+
+    def place(found: Column) -> Column:
+        sizes = F.transform(found["hits"], lambda hit, i: F.length(F.get(found["gaps"], i)) + F.length(hit))
+        ends = running(sizes, lambda before, size: F.coalesce(before, F.lit(0)) + size)
+        return F.zip_with(found["hits"], ends, lambda hit, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("value")))
+
+    return F.when(text.rlike(pattern), let(parts, place).cast(NONE)).otherwise(F.array().cast(NONE))
 
-    def add(done: Column, step: Column) -> Column:
-        begin = done["at"] + F.length(step["gap"])
-        end = begin + F.length(step["hit"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), step["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span.cast(SPAN))).alias("spans"))
 
-    return F.when(F.rlike(text, pattern), F.aggregate(steps, start, add, lambda done: done["spans"])).otherwise(
-        F.array().cast(NONE))
+def blocks(text: Column) -> Column:
+    """The text in pieces of equal length, from which `cut` takes parts without reading from the beginning."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+
+
+def cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from `start` to `end`, given its `blocks`; nothing if the end comes first."""
+    first, last = (F.floor(at / BLOCK).cast("int") for at in (start, end))
+    # (`slice` would copy all pieces first.)
+    near = F.array_join(F.transform(F.sequence(first, F.greatest(first, last)), lambda i: F.get(pieces, i)), "")
+    return F.substr(near, start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
 
 
 def count(spans: Column, kind: int) -> Column:
@@ -40,14 +70,42 @@ def count(spans: Column, kind: int) -> Column:
 
 
 def outside(spans: Column, others: Column) -> Column:
-    """The spans that overlap none of the others."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+    """The spans that overlap none of the others.
+
+    In order of position, a span meets its end after all others that begin
+    before it. It overlaps one of them if the furthest ends after its start.
+    """
+    def sweep(events: Column) -> Column:
+        ends = F.transform(events, lambda e: F.when(e["other"], e["span"]["end"]).otherwise(0))
+        return let(running(ends, F.greatest), lambda furthest: F.transform(
+            F.filter(events, lambda e, i: ~e["other"] & (F.get(furthest, i) <= e["span"]["start"])), lambda e: e["span"]))
+
+    def event(at: str, other: bool) -> Callable[[Column], Column]:
+        return lambda s: F.struct(s[at].alias("at"), F.lit(other).alias("other"), s.alias("span"))
+
+    return let(F.array_sort(F.concat(
+        F.transform(spans, event("end", False)), F.transform(others, event("start", True)))), sweep)
+
+
+def distinct(spans: Column) -> Column:
+    """The spans in order, each once. (`array_distinct` compares all pairs of structs.)"""
+    return let(F.array_sort(spans), lambda listed: F.filter(listed, lambda s, i: ~s.eqNullSafe(F.get(listed, i - 1))))
 
 
 def widest(spans: Column) -> Column:
-    """The spans that lie within no longer one."""
-    return F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (
-        o["end"] - o["start"] > s["end"] - s["start"])))
+    """The spans that lie within no longer one.
+
+    Of the spans that begin no later, the one that ends last, or the longest of those, holds any that lies within one.
+    """
+    def reach(s: Column) -> Column:
+        return F.struct(s["end"].alias("end"), (-s["start"]).alias("start"))
+
+    def sweep(listed: Column) -> Column:
+        return let(running(F.transform(listed, lambda e: reach(e["span"])), F.greatest), lambda furthest: F.transform(
+            F.filter(listed, lambda e, i: F.get(furthest, i) == reach(e["span"])), lambda e: e["span"]))
+
+    return let(F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("end"), s.alias("span")))), sweep)
 
 
 def joined(spans: Column, kinds: list[str], by_start: bool = False) -> Column:
@@ -62,16 +120,16 @@ def mask(text: Column, spans: Column, kinds: list[str]) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans leave no part of either."""
     listed = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                                 s["kind"].alias("kind"))))
-    names = F.array(*[F.lit(f"[{k.upper()}]") for k in kinds])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    names = F.lit([f"[{k.upper()}]" for k in kinds])
 
-    def add(done: Column, s: Column) -> Column:
-        before = F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.concat(done["parts"], F.array(before, F.get(names, s["kind"]))).alias("parts"))
+    def replace(of: Column) -> Column:
+        done = lambda i: F.coalesce(F.get(of["ends"], i - 1), F.lit(0))
+        parts = F.transform(of["listed"], lambda s, i: F.concat(cut(of["blocks"], done(i), s["start"]), F.get(names, s["kind"])))
+        return F.concat(F.array_join(parts, ""), cut(of["blocks"], done(F.size(of["ends"])), F.length(text)))
 
-    return F.aggregate(listed, start, add, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1)))
+    return let(listed, lambda spans: let(F.struct(
+        spans.alias("listed"), running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("ends"),
+        blocks(text).alias("blocks")), replace))
 
 
 def with_added(found: DataFrame, added: DataFrame, name: str = "added") -> DataFrame:

@@ -188,6 +188,42 @@ def test_bare_secrets_within_other_text(spark):
         [], ["q8Zk2LmN4pRs"], ["q8Zk2LmN4pRs"], ["hunterx", "q8Zk2LmN4pRs"], []]
 
 
+def test_span_operations_equal_plain_ones(spark):
+    pick = random.Random(3)
+
+    def some():
+        starts = [pick.randrange(1200) for _ in range(pick.randrange(30))]
+        return [(pick.randrange(2), at, at + pick.randrange(1, 90), "v") for at in starts]
+
+    rows = [("".join(pick.choice("aé\U0001d11e b") for _ in range(1300)), some(), some()) for _ in range(60)]
+    df = spark.createDataFrame(rows, f"text string, a {spans.NONE}, b {spans.NONE}")
+    out = df.select("*", spans.outside(F.col("a"), F.col("b")).alias("outside"), spans.widest(F.col("a")).alias("widest"),
+                    spans.distinct(F.concat("a", "b", "a")).alias("distinct"),
+                    spans.mask(F.col("text"), F.col("a"), ["x", "y"]).alias("masked")).collect()
+    for row in out:
+        a, b = [tuple(s) for s in row.a], [tuple(s) for s in row.b]
+        assert sorted(row.outside) == sorted(s for s in a if not any(s[1] < o[2] and o[1] < s[2] for o in b))
+        assert sorted(row.widest) == sorted(s for s in a if not any(
+            o[1] <= s[1] and s[2] <= o[2] and o[2] - o[1] > s[2] - s[1] for o in a))
+        assert [tuple(s) for s in row.distinct] == sorted({*a, *b})
+        at, masked = 0, ""
+        for start, end, kind in sorted((s[1], s[2], s[0]) for s in a):
+            masked += row.text[at:max(at, start)] + ["[X]", "[Y]"][kind]
+            at = max(at, end)
+        assert row.masked == masked + row.text[at:]
+
+
+def test_scans_of_a_text_with_many_matches(spark):
+    # Addresses and passwords made up for this test. Comparing all pairs of 50,000 matches would take many minutes.
+    many = 50_000
+    text = " ".join(f"mail user{i}@example.org, secret=q{i}abcdef" for i in range(many))
+    df = spark.createDataFrame([(1, "a", text)], "doc_id long, source string, text string")
+    assert pii.find_personal_data(df).select(F.size("found")).first()[0] == many
+    assert secrets.find_secrets(df).select(F.size("found")).first()[0] == many
+    assert pii.mask_personal_data(df).first()["text"] == " ".join(
+        f"mail [EMAIL], secret=q{i}abcdef" for i in range(many))
+
+
 def test_spans_are_joined_in_order(spark):
     rows = frame(spark, ["b1 a2 b3", ""]).select("doc_id", F.concat(
         spans.find(F.col("text"), 0, "a."), spans.find(F.col("text"), 1, "b.")).alias("s"))
