@@ -18,7 +18,8 @@ from cdcflow.session import read_table, work_path
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = quality.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    return quality.score(docs, model, name="_score").where(F.col("_score") >= 0.3).drop("_score")
+    name = max(docs.columns, key=len) + "_score"  # longer than the name of any column it could replace
+    return quality.score(docs, model, name=name).where(F.col(name) >= 0.3).drop(name)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
