@@ -1,12 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every vertex takes the smallest
-label among itself and its neighbours, then the label of its label, until no
-label changes. The jump makes the number of rounds grow with the logarithm of
-the component diameter rather than with the diameter. Each round is joins and
-a grouped min (combined map-side); labels are checkpointed every few rounds to
-the shared checkpoint folder, so lineage stays short and a lost executor
-recomputes at most a few rounds.
+The graph shrinks round by round: every vertex joins the one that comes first
+among itself and its neighbours, in an order shuffled anew for each round, and
+edges then link what the vertices joined. A fixed share of the vertices is
+expected to go in each round, whatever the graph's shape, so the number of
+rounds grows with the logarithm of its size, also for long chains, and the
+rounds together cost little more than the first. Each round is a grouped min
+(combined map-side) and two joins; the edges left are checkpointed to the shared
+checkpoint folder, so lineage stays short and a lost executor recomputes at most
+one round.
 """
 
 from __future__ import annotations
@@ -14,36 +16,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.session import ensure_checkpoint_dir, reliable_checkpoint
+from cdcflow.session import reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 3) -> DataFrame:
+def _distinct_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Each edge once, whatever its direction, without loops."""
+    return edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _leaders(edges: DataFrame, round_no: int) -> DataFrame:
+    """(vertex, leader): the first among each vertex and its neighbours, in this round's order."""
+    place = lambda v: F.struct(F.xxhash64(F.lit(round_no), v).alias("place"), F.col(v).alias("v"))
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return (both.groupBy("a").agg(F.min(place("b")).alias("first"))
+            .select(F.col("a").alias("vertex"), F.least("first", place("a"))["v"].alias("leader")))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Returns (vertex, component) with component the smallest vertex id in it.
 
-    Runs until no label changes; there is no round limit, so the result is
+    Runs until no edge is left; there is no round limit, so the result is
     exact for any graph.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = reliable_checkpoint(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = reliable_checkpoint(both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")))
-    round_no = 0
-    while True:
-        round_no += 1
-        # Each vertex hears its neighbours' labels; keep the smallest seen.
-        heard = both.join(labels, both["b"] == labels["v"]).select(F.col("a").alias("v"), "label")
-        step = heard.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        # Pointer jump: a vertex's label's own label is in the same component.
-        via = step.select(F.col("v").alias("lv"), F.col("label").alias("label2"))
-        new = (step.join(via, step["label"] == via["lv"], "left")
-               .select("v", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")))
-        new = reliable_checkpoint(new) if round_no % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+    left = reliable_checkpoint(_distinct_edges(edges, src, dst))
+    rounds = [_leaders(left, 0)]
+    while not left.isEmpty():
+        a, b = (rounds[-1].select(F.col("vertex").alias(v), F.col("leader").alias(f"{v}_leader")) for v in "ab")
+        left = reliable_checkpoint(_distinct_edges(left.join(a, "a").join(b, "b"), "a_leader", "b_leader"))
+        rounds.append(_leaders(left, len(rounds)))
+    # Backwards, each round's leaders learn where the later rounds led them.
+    found = rounds.pop()
+    for leaders in reversed(rounds):
+        later = found.select(F.col("vertex").alias("leader"), F.col("leader").alias("last"))
+        found = leaders.join(later, "leader", "left").select("vertex", F.coalesce("last", "leader").alias("leader"))
+    found = reliable_checkpoint(found)
+    names = found.groupBy("leader").agg(F.min("vertex").alias("component"))
+    return found.join(names, "leader").select("vertex", "component")

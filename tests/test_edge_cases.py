@@ -305,6 +305,18 @@ def test_components_of_a_long_chain(spark):
     assert len(comp) == n and {r["component"] for r in comp} == {0}
 
 
+def test_components_of_a_chain_in_no_order_take_few_rounds(spark, monkeypatch):
+    from cdcflow.operators import graph
+    written, checkpoint = [], graph.reliable_checkpoint
+    monkeypatch.setattr(graph, "reliable_checkpoint", lambda df: written.append(1) or checkpoint(df))
+    # A path whose vertices are numbered without regard to their place on it.
+    n = 503
+    names = [i * i * i % n for i in range(n)]
+    comp = connected_components(spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")).collect()
+    assert len(comp) == n and {r["component"] for r in comp} == {0}
+    assert len(written) <= 20
+
+
 def test_inferred_schema_types_leader_as_text_until_conformed(spark):
     from cdcflow.operators.decode import after_image, conform, parse_envelope
     from cdcflow.sources.schema_infer import infer_schema
