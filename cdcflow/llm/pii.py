op3_pii: search only texts that show a sign of a match

Symptom: The personal-data scan spent nearly all its CPU on regular expressions that found nothing, above all the one for words that may be identifiers.
Evidence: On 0.51 GB one scan stage took 233 of the run's JVM CPU seconds; that expression, tried at every character, cost more than all others together.
Fix: E-mail addresses, likely identifiers and grouped numbers are looked for only in texts that have a faster sign of them, which begins with a digit or an at sign; texts without any mention are no longer cut into pieces for their context.
Effect: at 0.6 GB of input CPU 873 -> 534 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7493 -> 1699 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 166 -> 36 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 452 -> 353 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -31,6 +31,10 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 LIKELY = r"(?<!\S)(?:(?:[^\s0-9]*+[0-9]){5}(?:\S*[\p{L}\p{N}])?|[^\s@]++@\S*[\p{L}\p{N}])"
 # Groups of digits that spaces, brackets, dots or hyphens join.
 GROUPS = r"""(?<![^\s"'(\[{<:])\(?[0-9]{1,5}(?:[\x20().-]{1,3}[0-9]{2,5}){1,5}(?=\p{P}*+(?!\S))"""
+# Signs of a match that begin with a rare character, so that most texts are passed over quickly.
+EMAIL_SIGN = r"@(?<=[A-Za-z0-9._%+-]@)[A-Za-z0-9-]++\.[A-Za-z0-9-]"
+LIKELY_SIGN = r"[0-9@](?:(?<=[^\s@]@)|(?<=[0-9])(?:[^\s0-9]*+[0-9]){4})"
+GROUPS_SIGN = r"[0-9][\x20().-]{1,3}[0-9]{2}"
 BEFORE = 80  # characters before a value that make its context
 
 
@@ -38,7 +42,7 @@ def by_form(text: Column) -> Column:
     """Spans of personal data in a valid form."""
     digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
     return F.concat(
-        spans.find(text, 0, EMAIL),
+        spans.find(text, 0, EMAIL, EMAIL_SIGN),
         F.filter(spans.find(text, 1, IP), lambda s: s["value"].rlike(IP_PARTS)),
         F.filter(spans.find(text, 2, CARD), lambda s: F.call_function("luhn_check", digits(s))),
         F.filter(spans.find(text, 3, PHONE), lambda s: F.length(digits(s)).between(8, 15)))
@@ -46,8 +50,8 @@ def by_form(text: Column) -> Column:
 
 def likely(text: Column) -> Column:
     """Spans that may be identifiers of any form. A number in groups may hold shorter ones."""
-    groups = F.filter(spans.find(text, -1, GROUPS), lambda s: F.regexp_count(s["value"], F.lit("[0-9]")) >= 5)
-    return spans.distinct(F.concat(spans.find(text, -1, LIKELY), groups))
+    groups = F.filter(spans.find(text, -1, GROUPS, GROUPS_SIGN), lambda s: F.regexp_count(s["value"], F.lit("[0-9]")) >= 5)
+    return spans.distinct(F.concat(spans.find(text, -1, LIKELY, LIKELY_SIGN), groups))
 
 
 def _with_context(text: Column, found: Column) -> Column:
@@ -60,9 +64,12 @@ def _with_context(text: Column, found: Column) -> Column:
         last = F.regexp_extract(before, r"((?:\S++\s++)?\S++)\s*+$", 1)
         return F.trim(F.regexp_replace(F.lower(last), r"[^\p{L}]+", " "))
 
-    return spans.let(spans.blocks(text), lambda pieces: F.transform(found, lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value"),
-        words(pieces, s).alias("context"))))
+    def mentions(found: Column) -> Column:
+        return spans.let(spans.blocks(F.when(F.size(found) > 0, text)), lambda pieces: F.transform(found, lambda s: F.struct(
+            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value"),
+            words(pieces, s).alias("context"))))
+
+    return spans.let(found, mentions)
 
 
 def score_values(mentions: DataFrame, rounds: int = 3, least_known: int = 4) -> DataFrame:

@@ -36,10 +36,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda v: F.aggregate(F.filter(F.lit(POWERS), lambda by: by < F.size(v)), v, reach))
 
 
-def find(text: Column, kind: int, pattern: str) -> Column:
+def find(text: Column, kind: int, pattern: str, sign: str | None = None) -> Column:
     """All matches of a Java regular expression, leftmost first and without overlap.
 
     The text between matches gives their positions: each ends where the lengths so far do.
+    `sign` is a faster expression that every text with a match has; only texts that have it are searched.
     """
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern, -1).alias("gaps"))
 
@@ -49,7 +50,7 @@ def find(text: Column, kind: int, pattern: str) -> Column:
         return F.zip_with(found["hits"], ends, lambda hit, end: F.struct(
             F.lit(kind).alias("kind"), (end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("value")))
 
-    return F.when(text.rlike(pattern), let(parts, place).cast(NONE)).otherwise(F.array().cast(NONE))
+    return F.when(text.rlike(sign or pattern), let(parts, place).cast(NONE)).otherwise(F.array().cast(NONE))
 
 
 def blocks(text: Column) -> Column:

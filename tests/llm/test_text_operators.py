@@ -129,6 +129,18 @@ def test_personal_data_by_form(spark):
                                                         "+1 (555) 010-9999"]
 
 
+def test_texts_with_a_match_have_its_sign(spark):
+    # Texts made up for the test, of characters that matter to the patterns.
+    pick = random.Random(5)
+    texts = ["".join(pick.choices("12345@@a.-_ (é%\n\u00a0", k=pick.randrange(30))) for _ in range(5000)] + [
+        None, "", "@", "@a@b.c", "a@b.c", "_@_", "12345", "1-2-3-4-5", "(1) 23", "555 010", "a@b.c@d.e", "１２３４５"]
+    text = F.coalesce("text", F.lit(""))
+    for pattern, sign in ((pii.EMAIL, pii.EMAIL_SIGN), (pii.LIKELY, pii.LIKELY_SIGN), (pii.GROUPS, pii.GROUPS_SIGN)):
+        found = frame(spark, texts).select(spans.find(text, 0, pattern).alias("all"), spans.find(text, 0, pattern, sign).alias("quick"))
+        counts = found.select(F.count_if(F.size("all") > 0), F.count_if(~F.col("all").eqNullSafe(F.col("quick")))).first()
+        assert counts[0] > 50 and counts[1] == 0
+
+
 def test_context_reveals_unusual_identifiers(spark):
     # Phone numbers made up for this test; the last has no country code.
     texts = [f"please call me {n}" for n in ("+1 555 010 1000", "+1 555 010 1001", "+1 555 010 1002", "+1 555 010 1003",
