@@ -104,6 +104,7 @@ def latest_positions(stream: DataFrame, table: LakeTable, checkpoint: str, name:
     out = agg.select("id", "m.record_id", "m.routeid", "m.kph", "m.lat", "m.lon",
                      F.timestamp_millis("m.t").alias("event_time"),
                      F.pmod(F.col("id"), F.lit(VEHICLE_BUCKETS)).alias("vehicle_bucket"))
+    table.even_folders = True
     return _start(out, table, checkpoint, name, trigger)
 
 
